@@ -151,27 +151,20 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: l
 
 
 def _roc_auc_by(scored: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:
-    """AUC per group; the groups (models) are few, each ranked by score ranges."""
-    g = scored.groupBy(*by, F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    )
-    # One distinct order key per (group, score): groups occupy disjoint ranges.
-    from pyspark.sql.window import Window
-
-    gid = g.select(*by).distinct().withColumn("__gid", F.row_number().over(Window.orderBy(*by)) - 1)
-    keyed = g.join(F.broadcast(gid), by).withColumn("__o", F.col("__gid") * F.lit(4.0) + (F.lit(2.0) - F.col("score")))
-    r = running_totals(keyed, "__o", ["pos"], descending=False)
-    base = r.groupBy(*by).agg(F.min("cum_pos").alias("__m"), F.min_by("pos", "__o").alias("__p0"))
-    r = r.join(F.broadcast(base), by).withColumn("__cum", F.col("cum_pos") - F.col("__m") + F.col("__p0"))
-    pairs = r.groupBy(*by).agg(
-        F.sum(F.col("neg") * (F.col("__cum") - F.col("pos") + F.col("pos") / 2.0)).alias("__pairs"),
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-    )
-    return pairs.select(
-        *by,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__pairs") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
-    )
+    """AUC per group (models are few): each group is ranked on its own, so the
+    exact score order is kept even for probabilities that saturate at 0 or 1."""
+    groups = [tuple(r) for r in scored.select(*by).distinct().collect()]
+    out = None
+    for values in groups:
+        cond = F.lit(True)
+        for c, v in zip(by, values):
+            cond = cond & (F.col(c) == F.lit(v))
+        one = roc_auc(scored.where(cond), label, score).select(*[F.lit(v).alias(c) for c, v in zip(by, values)], "auc")
+        out = one if out is None else out.unionByName(one)
+    if out is None:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in scored.select(*by).schema.fields)
+        return scored.sparkSession.createDataFrame([], f"{schema}, auc double")
+    return out
 
 
 def approx_roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 10000) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+NULL_MARKER = "\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read a headered CSV export.
 
@@ -15,12 +18,16 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None, multi_li
     is null and a quoted empty field is the empty string. With ``schema`` the
     declared types are applied by column position and nothing is inferred.
     """
+    # The CSV parser hands back ``nullValue`` for an unquoted empty field and
+    # ``emptyValue`` for a quoted one; Spark then turns values equal to
+    # ``nullValue`` into null. A marker that never occurs in text keeps the
+    # two apart: unquoted empty becomes null, quoted empty stays "".
     reader = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -48,10 +55,7 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", False)
         .option("escapeQuotes", True)
-        .option("emptyValue", '""')
-        .option("nullValue", None)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

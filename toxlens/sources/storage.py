@@ -8,6 +8,7 @@ and every later job can reach. Nothing is written to a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -15,14 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder configured for this session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). Only a
+    local-mode session without one gets a new temporary folder, which on a
+    single machine every task can reach.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="toxlens-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster"
+            "no checkpoint directory: set spark.checkpoint.dir to a folder shared by the cluster"
         )
     return root.rstrip("/")
 
