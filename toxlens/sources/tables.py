@@ -30,6 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has
+    cores (a file written as a few large row groups), so per-row text work
+    runs in parallel. A large table already has many more scan partitions
+    than cores and is left as it is."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def dedupe_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables whose rows equal in the key are full copies.
 
@@ -78,7 +87,7 @@ def documents_as_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit(2))
         .cast("int")
     )
-    return docs.join(labels, "doc_id").select(
+    return spread(docs.join(labels, "doc_id")).select(
         F.col("doc_id").alias("row_no"),
         F.lit(None).cast("int").alias("count"),
         F.lit(None).cast("int").alias("hate_speech"),
