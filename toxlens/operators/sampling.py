@@ -9,16 +9,12 @@ from pyspark.sql.window import Window
 
 def label_weights(docs: DataFrame, label: str = "label", labels: tuple[int, ...] = (0, 1)) -> DataFrame:
     """``label, class_weight`` with ``N / (len(labels) * n_label)``; an absent
-    label counts as one document. One row per label value (tiny)."""
-    spark = docs.sparkSession
-    grid = spark.createDataFrame([(int(v),) for v in labels], f"{label} int")
-    counts = docs.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    total = docs.agg(F.count(F.lit(1)).alias("n_total"))
-    return (
-        grid.join(counts, label, "left")
-        .crossJoin(total)
-        .select(label, (F.col("n_total") / (F.lit(len(labels)) * F.coalesce(F.col("n"), F.lit(1)))).alias("class_weight"))
-    )
+    label counts as one document. One aggregation whose result has one row
+    per label value; the weights are computed from those few numbers."""
+    counts = {r[0]: r[1] for r in docs.groupBy(label).agg(F.count(F.lit(1))).collect()}
+    total = sum(counts.values())
+    rows = [(v, total / (len(labels) * (counts.get(v) or 1))) for v in labels]
+    return docs.sparkSession.createDataFrame(rows, f"{label} int, class_weight double")
 
 
 def with_class_weights(docs: DataFrame, weights: DataFrame, label: str = "label") -> DataFrame:

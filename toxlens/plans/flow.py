@@ -75,6 +75,7 @@ class CorpusFlow:
         return self._memo[name]
 
     def _model(self, name: str, loader, build: Callable[[], object]):
+        """A saved model: loaded when a previous job stored it, else fitted and saved."""
         if name not in self._memo:
             path = self._path(name)
             try:
@@ -82,7 +83,6 @@ class CorpusFlow:
             except Exception:
                 model = build()
                 model.write().overwrite().save(path)
-                model = loader.load(path)
             self._memo[name] = model
         return self._memo[name]
 
@@ -148,7 +148,7 @@ class CorpusFlow:
         return self._model("feature_model", PipelineModel, build)
 
     def weights(self) -> DataFrame:
-        return self._table("class_weights", lambda: S.label_weights(self.fit_documents()).coalesce(1))
+        return self._table("class_weights", lambda: S.label_weights(self.fit_documents()))
 
     def _featurize(self, docs: DataFrame) -> DataFrame:
         with_w = S.with_class_weights(docs, self.weights())

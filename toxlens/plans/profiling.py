@@ -17,14 +17,28 @@ def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("row_no", T.char_length("tweet").alias("n_chars"), T.word_count("tweet").alias("n_words"))
 
 
-def _labelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``row_no, label, words``: profiling-cleaner words without stop words,
-    for rows with a label."""
+def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per corpus line with everything the profile reads: class,
+    label, lengths, profiling-cleaner words (``all_words``) and those words
+    without stop words (``words``).
+
+    Profiles read this table many times (unigrams, bigrams, plurals, several
+    statistics), so it is computed once and checkpointed to the shared
+    checkpoint folder instead of re-running the regular expressions per use.
+    """
     c = tables.read_corpus(spark, data_dir)
-    words = T.remove_stop_words(P.profile_words("tweet"))
-    return c.select("row_no", T.binarize_label("class").alias("label"), words.alias("words")).where(
-        F.col("label").isNotNull()
-    )
+    words = P.profile_words("tweet")
+    rows = c.select(
+        "row_no", "class", T.binarize_label("class").alias("label"),
+        T.char_length("tweet").alias("n_chars"), T.word_count("tweet").alias("n_words"),
+        words.alias("all_words"),
+    ).withColumn("words", T.remove_stop_words("all_words"))
+    return rows.checkpoint()
+
+
+def _labelled_words(profiled: DataFrame) -> DataFrame:
+    """``row_no, label, words`` for rows with a label."""
+    return profiled.where(F.col("label").isNotNull()).select("row_no", "label", "words")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +58,8 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of post length in
     characters and words."""
-    lengths = _lengths(spark, data_dir).select("n_chars", "n_words").cache()
-    try:
-        return P.numeric_summary(lengths, ["n_chars", "n_words"])
-    finally:
-        lengths.unpersist()
+    lengths = _lengths(spark, data_dir).select("n_chars", "n_words").checkpoint()
+    return P.numeric_summary(lengths, ["n_chars", "n_words"])
 
 
 def char_length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -74,11 +85,11 @@ def top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def class_collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
-    return P.class_collocations(_labelled_words(spark, data_dir), threshold=threshold)
+    return P.class_collocations(_labelled_words(profiled_rows(spark, data_dir)), threshold=threshold)
 
 
 def class_top_terms(spark: SparkSession, data_dir: str, k: int = 300) -> DataFrame:
-    return P.class_top_terms(_labelled_words(spark, data_dir), k=k)
+    return P.class_top_terms(_labelled_words(profiled_rows(spark, data_dir)), k=k)
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20, tracked: int = 10000) -> DataFrame:
@@ -112,30 +123,35 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.005
     )
 
 
-def profile_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_corpus(spark: SparkSession, data_dir: str, top_k: int = 20) -> DataFrame:
     """The whole profile as one long table ``section, key, value``.
 
-    Sections: shape, missing values, class balance, length summary, both
-    histograms, the 20 most frequent words and the 20 largest words per
-    label of the word clouds.
+    Sections: shape and non-null counts, missing values, class shares, length
+    summary, both histograms, the most frequent words and the largest words
+    per label of the word clouds. The corpus is cleaned once
+    (:func:`profiled_rows`) and every section reads that table.
     """
     def rows(section: str, df: DataFrame, key: F.Column, value: F.Column) -> DataFrame:
         return df.select(F.lit(section).alias("section"), key.cast("string").alias("key"), value.cast("double").alias("value"))
 
-    shape = table_profile(spark, data_dir)
+    raw = tables.read_table(spark, data_dir, "tweet_corpus")
+    prof = profiled_rows(spark, data_dir)
+    shape = P.table_profile(raw)
     parts = [
-        rows("n_rows", shape.limit(1), F.lit("rows"), F.col("n_rows")),
+        rows("n_rows", shape.where(F.col("position") == 1), F.lit("rows"), F.col("n_rows")),
         rows("non_null", shape, F.col("column"), F.col("n_non_null")),
-        rows("missing", missing_counts(spark, data_dir), F.col("column"), F.col("n_missing")),
-        rows("class_share", class_distribution(spark, data_dir), F.coalesce(F.col("class_name"), F.lit("null")), F.col("share")),
+        rows("missing", P.missing_counts(raw), F.col("column"), F.col("n_missing")),
+        rows("class_share", P.class_distribution(prof.select("class"), tables.read_class_names(spark, data_dir)),
+             F.coalesce(F.col("class_name"), F.lit("null")), F.col("share")),
     ]
-    summary = numeric_summary(spark, data_dir)
+    summary = P.numeric_summary(prof, ["n_chars", "n_words"])
     for stat in ("n", "mean", "std", "min", "q25", "q50", "q75", "max"):
         parts.append(rows("length_summary", summary, F.concat_ws(".", "measure", F.lit(stat)), F.col(stat)))
-    parts.append(rows("char_length_histogram", char_length_histogram(spark, data_dir), F.col("bin"), F.col("n")))
-    parts.append(rows("word_count_histogram", word_count_histogram(spark, data_dir), F.col("bin"), F.col("n")))
-    parts.append(rows("top_terms", top_terms(spark, data_dir), F.col("term"), F.col("n")))
-    clouds = class_top_terms(spark, data_dir, k=20)
+    parts.append(rows("char_length_histogram", P.histogram(prof, "n_chars", 50), F.col("bin"), F.col("n")))
+    parts.append(rows("word_count_histogram", P.histogram(prof, "n_words", 40), F.col("bin"), F.col("n")))
+    top = P.top_by_count(P.term_frequencies(prof, "all_words"), top_k)
+    parts.append(rows("top_terms", top, F.col("term"), F.col("n")))
+    clouds = P.class_top_terms(_labelled_words(prof), k=top_k)
     parts.append(rows("word_cloud", clouds, F.concat_ws(":", "label", "term"), F.col("weight")))
     out = parts[0]
     for p in parts[1:]:
