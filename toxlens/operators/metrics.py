@@ -19,21 +19,23 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
 
 
 def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] | None = None) -> DataFrame:
-    """``actual, predicted, n`` for every cell of {0, 1} × {0, 1}, zeros included."""
+    """``actual, predicted, n`` for every cell of {0, 1} × {0, 1}, zeros included.
+
+    One aggregation of four conditional counts (per group of ``by``), then
+    the four cells are generated from each result row."""
     by = by or []
-    spark = scored.sparkSession
-    cells = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
-    counts = scored.groupBy(*by, F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
+    y, p = F.col(label), F.col(prediction)
+    counts = scored.groupBy(*by).agg(
+        *[F.count_if((y == a) & (p == b)).alias(f"__c{a}{b}") for a in (0, 1) for b in (0, 1)]
     )
-    if by:
-        groups = counts.select(*by).distinct()
-        grid = groups.crossJoin(F.broadcast(cells))
-    else:
-        grid = cells
-    return grid.join(counts, [*by, "actual", "predicted"], "left").select(
-        *by, "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
+    cells = F.array(
+        *[
+            F.struct(F.lit(a).alias("actual"), F.lit(b).alias("predicted"), F.col(f"__c{a}{b}").cast("long").alias("n"))
+            for a in (0, 1)
+            for b in (0, 1)
+        ]
     )
+    return counts.select(*by, F.inline(cells))
 
 
 def _cell_counts(scored: DataFrame, label: str, prediction: str) -> list[F.Column]:
@@ -56,11 +58,19 @@ def _binary_from_cells() -> list[F.Column]:
     ]
 
 
-def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] | None = None) -> DataFrame:
-    """Accuracy, precision, recall and F1 for class 1 (zero denominators give 0)."""
+def binary_metrics(
+    scored: DataFrame,
+    label: str = "label",
+    prediction: str = "prediction",
+    by: list[str] | None = None,
+    with_count: str | None = None,
+) -> DataFrame:
+    """Accuracy, precision, recall and F1 for class 1 (zero denominators give
+    0), optionally with the row count as ``with_count``."""
     by = by or []
-    cells = scored.groupBy(*by).agg(*_cell_counts(scored, label, prediction))
-    return cells.select(*by, *_binary_from_cells())
+    cells = scored.groupBy(*by).agg(*_cell_counts(scored, label, prediction), F.count(F.lit(1)).alias("__rows"))
+    extra = [F.col("__rows").alias(with_count)] if with_count else []
+    return cells.select(*by, *_binary_from_cells(), *extra)
 
 
 def classification_report(scored: DataFrame, label: str = "label", prediction: str = "prediction", digits: int = 4) -> DataFrame:
@@ -108,23 +118,21 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", dro
     leading (+inf, 0, 0). An inner point whose FP and TP steps in equal its
     steps out is dropped when ``drop_intermediate``."""
     g = score_groups(scored, label, score)
-    totals = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+    n_pos, n_neg = (totals["P"] or 0), (totals["N"] or 0)
     r = running_totals(g, "score", ["pos", "neg"], descending=True, with_next=True)
     first = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     last = F.col("next_pos").isNull()
     same_step = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     if drop_intermediate:
         r = r.where(first | last | ~same_step)
-    pts = r.crossJoin(F.broadcast(totals)).select(
-        F.col("score").alias("threshold"),
-        F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
-        F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"),
-    )
-    start = scored.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
-    start = start.crossJoin(totals).select(
-        "threshold",
-        F.when(F.col("N") > 0, F.col("fpr")).alias("fpr"),
-        F.when(F.col("P") > 0, F.col("tpr")).alias("tpr"),
+
+    def rate(c: str, total: int) -> F.Column:
+        return F.col(c).cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
+
+    pts = r.select(F.col("score").alias("threshold"), rate("cum_neg", n_neg).alias("fpr"), rate("cum_pos", n_pos).alias("tpr"))
+    start = scored.sparkSession.createDataFrame(
+        [(float("inf"), 0.0 if n_neg else None, 0.0 if n_pos else None)], "threshold double, fpr double, tpr double"
     )
     return start.unionByName(pts)
 

@@ -135,7 +135,4 @@ def toxic_detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on the general document table with its toxicity labels,
     end to end with default settings: metrics on its test documents."""
     flow = get_flow(spark, data_dir, source="documents")
-    scored = nb_scored(flow)
-    m = E.binary_metrics(scored)
-    n = scored.agg(F.count(F.lit(1)).alias("n_test"))
-    return m.crossJoin(n)
+    return E.binary_metrics(nb_scored(flow), with_count="n_test")
