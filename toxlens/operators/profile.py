@@ -206,16 +206,27 @@ def _loglik(k: F.Column, m: F.Column, x: F.Column) -> F.Column:
     return _xlogy(k, x) + _xlogy(m - k, F.lit(1.0) - x)
 
 
-def class_collocations(words: DataFrame, label: str = "label", col: str = "words", threshold: float = 30.0) -> DataFrame:
+def word_counts(words: DataFrame, label: str = "label", col: str = "words") -> DataFrame:
+    """``label, term, n``: occurrences of each word per label."""
+    return words.select(label, F.explode(col).alias("term")).groupBy(label, "term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def class_collocations(
+    words: DataFrame,
+    label: str = "label",
+    col: str = "words",
+    threshold: float = 30.0,
+    unigrams: DataFrame | None = None,
+) -> DataFrame:
     """``label, w1, w2, n, score``: adjacent word pairs whose Dunning
     log-likelihood ratio exceeds ``threshold``, per label.
 
-    Pairs never span documents. Unigram and bigram counts are two
-    aggregations; the bigram table is then joined to the unigram counts of
-    both of its words (shuffle joins on ``(label, word)``).
+    Pairs never span documents. Bigram counts are one aggregation; unigram
+    counts (``unigrams``, from :func:`word_counts`, reused when given) are
+    joined to both words of each pair on ``(label, word)``.
     """
-    uni = words.select(label, F.explode(col).alias("w")).groupBy(label, "w").agg(F.count(F.lit(1)).alias("c"))
-    tot = uni.groupBy(label).agg(F.sum("c").alias("N"))
+    uni = unigrams if unigrams is not None else word_counts(words, label, col)
+    tot = uni.groupBy(label).agg(F.sum("n").alias("N"))
     pair = F.arrays_zip(
         F.slice(F.col(col), 1, F.greatest(F.size(col) - 1, F.lit(0))).alias("w1"),
         F.slice(F.col(col), 2, F.greatest(F.size(col) - 1, F.lit(0))).alias("w2"),
@@ -227,8 +238,8 @@ def class_collocations(words: DataFrame, label: str = "label", col: str = "words
         .groupBy(label, "w1", "w2")
         .agg(F.count(F.lit(1)).alias("c12"))
     )
-    u1 = uni.select(label, F.col("w").alias("w1"), F.col("c").alias("c1"))
-    u2 = uni.select(label, F.col("w").alias("w2"), F.col("c").alias("c2"))
+    u1 = uni.select(label, F.col("term").alias("w1"), F.col("n").alias("c1"))
+    u2 = uni.select(label, F.col("term").alias("w2"), F.col("n").alias("c2"))
     j = bi.join(u1, [label, "w1"]).join(u2, [label, "w2"]).join(F.broadcast(tot), label)
     c12, c1, c2, N = (F.col(x).cast("double") for x in ("c12", "c1", "c2", "N"))
     p = c2 / N
@@ -251,15 +262,16 @@ def class_top_terms(words: DataFrame, label: str = "label", col: str = "words",
     collocated pairs (:func:`class_collocations`) are added as two-word terms
     and their count is taken off each of their words; the ``k`` largest
     positive counts are kept (ties by term) and ``weight = n / max(n)``.
+
+    The words are read twice (word counts, bigrams); the word counts are
+    checkpointed and everything else derives from them. The top-k per label
+    runs as a partial top-k before the shuffle (``WindowGroupLimit``).
     """
-    uni = words.select(label, F.explode(col).alias("term")).groupBy(label, "term").agg(F.count(F.lit(1)).alias("n"))
-    singular = F.regexp_replace(F.col("term"), "s$", "")
+    uni = word_counts(words, label, col).checkpoint()
     plural = uni.where(F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.length("term") > 1)).select(
-        label, F.col("term").alias("plural"), singular.alias("term"), F.col("n").alias("pn")
+        label, F.col("term").alias("plural"), F.regexp_replace(F.col("term"), "s$", "").alias("term"), F.col("n").alias("pn")
     )
-    present = uni.select(label, "term")
-    folds = plural.join(present, [label, "term"], "left_semi")
-    # Singular gains the plural's count; the plural itself disappears.
+    folds = plural.join(uni.select(label, "term"), [label, "term"], "left_semi")
     gains = folds.groupBy(label, "term").agg(F.sum("pn").alias("gain"))
     drops = folds.select(label, F.col("plural").alias("term"))
     folded = (
@@ -267,7 +279,7 @@ def class_top_terms(words: DataFrame, label: str = "label", col: str = "words",
         .join(gains, [label, "term"], "left")
         .select(label, "term", (F.col("n") + F.coalesce(F.col("gain"), F.lit(0))).alias("n"))
     )
-    phrases = class_collocations(words, label, col, threshold)
+    phrases = class_collocations(words, label, col, threshold, unigrams=uni)
     phrase_terms = phrases.select(label, F.concat_ws(" ", "w1", "w2").alias("term"), "n")
     taken = phrases.select(label, F.explode(F.array("w1", "w2")).alias("term"), "n").groupBy(label, "term").agg(
         F.sum("n").alias("taken")

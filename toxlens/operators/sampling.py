@@ -40,32 +40,39 @@ def with_training_flag(
     Within each label, documents are ordered by the hex MD5 of
     ``"<seed>:<key>"`` and then by key, and the first ``floor(fraction * n)``
     are chosen. The order is never sorted globally: documents are counted per
-    (label, hash prefix) — at most ``16**prefix_len`` buckets per label — a
-    running sum over that small table finds the one boundary bucket per
-    label, and only the rows of that bucket are ranked with a window. Hashes
-    are uniform, so no bucket is hot whatever the keys.
+    (label, hash prefix) — at most ``16**prefix_len`` buckets per label — and
+    a running sum over that small table finds, per label, the boundary
+    bucket and how many of its rows are needed (one row per label reaches the
+    driver). Rows in earlier buckets are chosen by a plain comparison; only
+    the rows of the boundary buckets are ranked with a window. Hashes are
+    uniform, so no bucket is hot whatever the keys.
     """
-    h = _hash_key(key, seed)
-    d = docs.withColumn("__h", h).withColumn("__p", F.substring("__h", 1, prefix_len))
+    d = docs.withColumn("__h", _hash_key(key, seed)).withColumn("__p", F.substring("__h", 1, prefix_len))
     counts = d.groupBy(label, "__p").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(label).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(label)
-    c = (
-        counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-        .withColumn("__k", F.floor(F.sum("__n").over(whole) * F.lit(fraction)))
+    c = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).withColumn(
+        "__k", F.floor(F.sum("__n").over(whole) * F.lit(fraction))
     )
-    boundary = c.where((F.col("__before") < F.col("__k")) & (F.col("__before") + F.col("__n") >= F.col("__k"))).select(
-        label, F.col("__p").alias("__bp"), (F.col("__k") - F.col("__before")).alias("__need")
+    edges = (
+        c.where((F.col("__before") < F.col("__k")) & (F.col("__before") + F.col("__n") >= F.col("__k")))
+        .select(label, "__p", (F.col("__k") - F.col("__before")).alias("__need"))
+        .collect()
     )
-    j = d.join(F.broadcast(boundary), label, "left")
-    edge_rank = Window.partitionBy(label).orderBy("__h", key)
-    edge = j.where(F.col("__p") == F.col("__bp")).withColumn(
-        "is_train", F.row_number().over(edge_rank) <= F.col("__need")
-    )
-    rest = j.where(F.col("__bp").isNull() | (F.col("__p") != F.col("__bp"))).withColumn(
-        "is_train", F.coalesce(F.col("__p") < F.col("__bp"), F.lit(False))
-    )
-    return edge.unionByName(rest).drop("__h", "__p", "__bp", "__need")
+    if not edges:
+        return d.withColumn("is_train", F.lit(False)).drop("__h", "__p")
+    is_edge = F.lit(False)
+    below = F.lit(False)
+    need = F.lit(None).cast("long")
+    for e in edges:
+        mine = F.col(label) == F.lit(e[label])
+        is_edge = is_edge | (mine & (F.col("__p") == F.lit(e["__p"])))
+        below = below | (mine & (F.col("__p") < F.lit(e["__p"])))
+        need = F.when(mine, F.lit(e["__need"])).otherwise(need)
+    rank = Window.partitionBy(label).orderBy("__h", key)
+    edge_rows = d.where(is_edge).withColumn("is_train", F.row_number().over(rank) <= need)
+    other_rows = d.where(~is_edge).withColumn("is_train", below)
+    return edge_rows.unionByName(other_rows).drop("__h", "__p")
 
 
 def bernoulli_flag(docs: DataFrame, label: str = "label", fraction: float = 0.8, seed: int = 42) -> DataFrame:
