@@ -1,6 +1,6 @@
 -- uses: _corpus _cleaning _split _fit_all _features _naive_bayes _posts
 , per_post AS (
-    SELECT p.post_id, CAST(p.posted_at AS DATE) AS day,
+    SELECT p.post_id, CAST(timezone('UTC', p.posted_at) AS DATE) AS day,
            len(list_filter(t.ft, lambda w: w <> '')) AS n_words,
            coalesce((SELECT sum(cnt) FROM post_long l WHERE l.post_id = p.post_id), 0) AS n_in
     FROM posts p JOIN post_tokens t USING (post_id)

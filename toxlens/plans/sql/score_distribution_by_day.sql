@@ -1,5 +1,5 @@
 -- uses: _corpus _cleaning _split _fit_all _features _naive_bayes _posts
-, binned AS (SELECT CAST(posted_at AS DATE) AS day, least(CAST(floor(score * 10) AS INTEGER), 9) AS bin FROM scored_posts),
+, binned AS (SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day, least(CAST(floor(score * 10) AS INTEGER), 9) AS bin FROM scored_posts),
 days AS (SELECT day, count(*) AS total FROM binned GROUP BY day),
 grid AS (SELECT day, total, CAST(range AS INTEGER) AS bin FROM days, range(10)),
 counts AS (SELECT day, bin, count(*) AS n FROM binned GROUP BY day, bin)

@@ -154,6 +154,8 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the chain from raw text to naive Bayes prediction as one model,
     load it in a new session and score the test documents from their raw text."""
     flow = get_flow(spark, data_dir)
+    flow.stage()
+    flow.test()
     path = f"{flow.root}/round_trip_chain"
     flow.chain("naive_bayes", text="tweet").write().overwrite().save(path)
     later = spark.newSession()
