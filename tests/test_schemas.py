@@ -84,6 +84,8 @@ SCHEMAS = {
     "score_distribution_by_day": "day:date bin:int n:bigint share:double",
     "flag_rate_by_lang": "lang:string n_posts:bigint n_flagged:bigint flag_rate:double",
     "flagged_reply_rate": "parent_flagged:int n_replies:bigint n_flagged_replies:bigint rate:double",
+    "annotator_agreement": "class:int n:bigint agreement:double n_vote_gap:bigint n_not_majority:bigint",
+    "lr_indicative_terms": "rank:int term:string coefficient:double",
     "classify_conversation_turns": "conv_id:bigint turn:bigint role:string text:string score:double prediction:int",
 }
 

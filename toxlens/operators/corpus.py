@@ -81,3 +81,24 @@ def duplicate_texts(docs: DataFrame, key: str = "row_no", clean: str = "clean_te
         .agg(F.count(F.lit(1)).alias("n_rows"), (has0 + has1).alias("n_labels"), F.min(key).alias("first_row_no"))
         .where(F.col("n_rows") >= 2)
     )
+
+
+def annotator_agreement(corpus: DataFrame, cls: str = "class") -> DataFrame:
+    """Per stored class: how strongly the annotators agreed, and how many
+    lines carry inconsistent votes.
+
+    ``agreement`` is the share of a line's annotators who voted for its
+    stored class; ``n_vote_gap`` counts lines whose three vote columns sum to
+    less than ``count``; ``n_not_majority`` counts lines whose stored class
+    is not (one of) the most-voted classes. One aggregation by class.
+    """
+    votes = F.array(F.col("hate_speech"), F.col("offensive_language"), F.col("neither"))
+    own = F.when(F.col(cls).isin(0, 1, 2), F.element_at(votes, F.col(cls) + 1))
+    share = F.try_divide(own.cast("double"), F.col("count").cast("double"))
+    total = F.col("hate_speech") + F.col("offensive_language") + F.col("neither")
+    return corpus.groupBy(cls).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(share).alias("agreement"),
+        F.count_if(total < F.col("count")).alias("n_vote_gap"),
+        F.count_if(own < F.array_max(votes)).alias("n_not_majority"),
+    )

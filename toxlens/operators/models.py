@@ -120,6 +120,15 @@ def indicative_terms(parameters: DataFrame, k: int = 20) -> DataFrame:
     return ratio.select(F.row_number().over(w).cast("int").alias("rank"), "term", "log_ratio")
 
 
+def top_coefficients(coefficients: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` vocabulary terms with the largest coefficients, ties by term."""
+    from pyspark.sql.window import Window
+
+    terms = coefficients.where(F.col("idx") >= 0).orderBy(F.desc("coefficient"), F.asc("term")).limit(k)
+    w = Window.orderBy(F.desc("coefficient"), F.asc("term"))
+    return terms.select(F.row_number().over(w).cast("int").alias("rank"), "term", "coefficient")
+
+
 def positive_probability(probability: str = "probability") -> F.Column:
     """Probability of label 1: element 1 of the probability vector."""
     return vector_to_array(F.col(probability)).getItem(1)

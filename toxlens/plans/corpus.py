@@ -109,3 +109,9 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     c = tables.read_corpus(spark, data_dir).select("row_no", "tweet", "class")
     docs = C.keep_non_empty(C.with_clean_text(c)).withColumn("label", T.binarize_label("class"))
     return C.duplicate_texts(docs)
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotator agreement and vote inconsistencies per stored class, a check
+    of label noise before training."""
+    return C.annotator_agreement(tables.read_corpus(spark, data_dir))

@@ -150,6 +150,13 @@ def nb_indicative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     return M.indicative_terms(M.naive_bayes_parameters(spark, flow.naive_bayes(), flow.terms()), k)
 
 
+def lr_indicative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The vocabulary words that most favour the hate-speech label under the
+    saved logistic model (largest coefficients)."""
+    flow = get_flow(spark, data_dir)
+    return M.top_coefficients(M.logistic_coefficients(spark, flow.logistic(), flow.terms()), k)
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the chain from raw text to naive Bayes prediction as one model,
     load it in a new session and score the test documents from their raw text."""
