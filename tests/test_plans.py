@@ -37,3 +37,19 @@ def test_pruned_scan(spark, sf0001):
     df = tables.read_corpus(spark, sf0001).select("row_no", "class")
     plan = physical(df)
     assert "ReadSchema: struct<row_no:bigint,class:int>" in plan
+
+
+def test_split_windows_are_partitioned(spark, sf0001):
+    from toxlens.operators import sampling as S
+
+    docs = get_flow(spark, sf0001).documents()
+    plan = physical(S.with_training_flag(docs))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    assert all("windowspecdefinition(label" in w for w in windows)
+
+
+def test_vocabulary_top_k_is_bounded(spark, sf0001):
+    docs = get_flow(spark, sf0001).documents()
+    plan = physical(FE.fit_vocabulary(docs))
+    assert "TakeOrderedAndProject(limit=20000" in plan

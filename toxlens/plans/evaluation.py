@@ -109,18 +109,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Model comparison over the test set, written as CSV with each model's
-    confusion matrix and ROC curve; the best model by rounded F1 is logged."""
+    """Model comparison over the test set, stored as Parquet and written as
+    CSV, with each model's confusion matrix and ROC curve (partitioned by
+    model); the best model by rounded F1 is logged."""
     out = out_dir or fresh_path(spark, "evaluation")
     scored = parquet_sink(score_test_set(spark, data_dir), f"{out}/scored")
-    comparison = E.compare_models(scored)
-    csv_sink(comparison, f"{out}/model_comparison", single_file=True)
+    result = parquet_sink(E.compare_models(scored), f"{out}/comparison")
+    csv_sink(result, f"{out}/model_comparison", single_file=True)
+    parquet_sink(E.confusion_matrix(scored, by=["model"]), f"{out}/confusion", partition_by=["model"])
+    curves = None
     for name in (NB_NAME, LR_NAME):
-        one = scored.where(F.col("model") == name)
-        slug = name.lower().replace(" ", "_")
-        parquet_sink(E.confusion_matrix(one), f"{out}/confusion_{slug}")
-        parquet_sink(E.roc_curve(one), f"{out}/roc_{slug}")
-    result = parquet_sink(comparison, f"{out}/comparison")
+        curve = E.roc_curve(scored.where(F.col("model") == name)).withColumn("model", F.lit(name))
+        curves = curve if curves is None else curves.unionByName(curve)
+    parquet_sink(curves, f"{out}/roc", partition_by=["model"])
     best = E.best_model(result).first()
     if best is not None:
         log.info("best model by rounded f1: %s (%s)", best["model"], best["f1"])
