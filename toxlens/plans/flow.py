@@ -148,7 +148,10 @@ class CorpusFlow:
         return self._model("feature_model", PipelineModel, build)
 
     def weights(self) -> DataFrame:
-        return self._table("class_weights", lambda: S.label_weights(self.fit_documents()))
+        """One row per label, from one aggregation; kept in memory, not stored."""
+        if "weights" not in self._memo:
+            self._memo["weights"] = S.label_weights(self.fit_documents())
+        return self._memo["weights"]
 
     def _featurize(self, docs: DataFrame) -> DataFrame:
         with_w = S.with_class_weights(docs, self.weights())

@@ -34,7 +34,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the session has
     cores (a file written as a few large row groups), so per-row text work
     runs in parallel. A large table already has many more scan partitions
-    than cores and is left as it is."""
+    than cores and is left as it is. Call it on a scan: counting the
+    partitions of a plain scan is planning only."""
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
@@ -78,7 +79,7 @@ def documents_as_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id``; the join is a plain equi-join that Spark may broadcast by its
     own size estimate when ``labels`` is small.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     cls = (
         F.when(F.col("toxic").isNull(), F.lit(None))
@@ -87,7 +88,7 @@ def documents_as_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit(2))
         .cast("int")
     )
-    return spread(docs.join(labels, "doc_id")).select(
+    return docs.join(labels, "doc_id").select(
         F.col("doc_id").alias("row_no"),
         F.lit(None).cast("int").alias("count"),
         F.lit(None).cast("int").alias("hate_speech"),

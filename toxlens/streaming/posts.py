@@ -55,9 +55,19 @@ def run_available(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def dedupe_posts(stream: DataFrame) -> DataFrame:
-    """Exactly one row per post id (replays are copies), across restarts."""
-    return stream.dropDuplicates(["post_id"])
+def dedupe_posts(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Exactly one row per post id (replays are copies), across restarts.
+
+    By default every post id seen stays in state, which is exact whatever the
+    delivery delays. With ``horizon`` (say ``"3 days"``) the state of a post
+    is dropped once the event-time watermark is more than ``horizon`` past
+    it, bounding the state; a post or replay arriving later than that is
+    then dropped as late, so the horizon must exceed the longest delivery
+    delay of the source.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(["post_id"])
+    return stream.withWatermark("posted_at", horizon).dropDuplicatesWithinWatermark(["post_id"])
 
 
 def on_time(df: DataFrame, max_lag_seconds: int = ON_TIME_SECONDS) -> DataFrame:
