@@ -98,3 +98,18 @@ def test_logistic_objective_is_minimal(spark, docs):
             assert objective(nb, b0) >= best * (1 - 1e-4)
     assert objective(b, b0 + 1e-3) >= best * (1 - 1e-4)
     assert F is not None
+
+
+def test_save_and_load_any_model(spark, docs, scratch_dir):
+    from toxlens.sources.models import load_model, save_model
+
+    cv = FE.count_vectorizer(["bad", "good"])
+    idf = FE.fit_idf(cv.transform(docs))
+    train = idf.transform(cv.transform(S.with_class_weights(docs, S.label_weights(docs))))
+    nb = M.fit_naive_bayes(train)
+    for name, model in (("cv", cv), ("idf", idf), ("nb", nb)):
+        save_model(model, f"{scratch_dir}/{name}")
+        back = load_model(spark, f"{scratch_dir}/{name}")
+        assert type(back) is type(model)
+    again = load_model(spark, f"{scratch_dir}/nb").transform(train).select("probability").collect()
+    assert again == nb.transform(train).select("probability").collect()

@@ -19,6 +19,12 @@ from toxlens.functions import text as T
 from toxlens.operators.ordered import running_totals
 
 
+def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in a total order (a top-k, planned as a
+    per-partition top-k merged in one task)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """``position, column, dtype, n_non_null, n_rows, n_columns`` in one pass."""
     fields = df.schema.fields

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from toxlens.functions import text as T
 from toxlens.operators import corpus as C
+from toxlens.operators import profile as P
 from toxlens.plans.flow import get_flow
 from toxlens.sources import tables
 from toxlens.sources.files import parquet_sink
@@ -101,7 +102,7 @@ def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` stage rows with the smallest line numbers (a top-k, not a scan cap)."""
     stage = get_flow(spark, data_dir).stage()
-    return stage.orderBy("row_no").limit(n).select("row_no", "tweet", "clean_text", "filtered_tokens", "label")
+    return P.preview(stage, n, ["row_no"]).select("row_no", "tweet", "clean_text", "filtered_tokens", "label")
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

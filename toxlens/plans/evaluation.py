@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from toxlens.operators import features as FE
 from toxlens.operators import metrics as E
 from toxlens.operators import models as M
+from toxlens.operators import profile as P
 from toxlens.plans.flow import CorpusFlow, get_flow
 from toxlens.sources.files import csv_sink, parquet_sink
 from toxlens.sources.storage import fresh_path
@@ -76,7 +77,7 @@ def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_training_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` training documents with the smallest line numbers, scored by naive Bayes."""
     flow = get_flow(spark, data_dir)
-    sample = flow.train().orderBy("row_no").limit(n)
+    sample = P.preview(flow.train(), n, ["row_no"])
     return nb_scored(flow, sample).select("row_no", "label", F.col("score").alias("probability"), "prediction")
 
 

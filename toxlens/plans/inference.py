@@ -18,6 +18,18 @@ from toxlens.sources.storage import fresh_path
 POST_KEEP = ["post_id", "account_id", "posted_at", "received_at", "lang", "reply_to", "text"]
 
 
+def classify_text(df: DataFrame, chain, keep: list[str] | None = None) -> DataFrame:
+    """Score any table with a saved chain from raw text to prediction:
+    ``*keep, score, prediction, label_name, confidence``. Every row gets a
+    result; text with no vocabulary word is scored by the intercept or the
+    priors alone."""
+    keep = keep if keep is not None else df.columns
+    scored = chain.transform(df).select(
+        *keep, M.positive_probability().alias("score"), F.col("prediction").cast("int").alias("prediction")
+    )
+    return scored.select("*", *M.label_predictions(probability="score"))
+
+
 def score_posts(spark: SparkSession, data_dir: str, posts: DataFrame, classifier: str = "naive_bayes",
                 keep: list[str] | None = None) -> DataFrame:
     """``*keep, score, prediction`` for each row of ``posts`` through the saved
@@ -39,9 +51,9 @@ def classify_new_posts(spark: SparkSession, data_dir: str, out_path: str | None
     """Verdicts for every distinct incoming post from the saved logistic chain,
     written as a table (overwriting) and read back."""
     posts = tables.read_posts(spark, data_dir).select("post_id", "text")
-    scored = score_posts(spark, data_dir, posts, classifier="logistic", keep=["post_id", "text"])
-    verdicts = scored.select(
-        "post_id", "text", "prediction", *M.label_predictions(probability="score")
+    chain = get_flow(spark, data_dir).chain("logistic", text="text")
+    verdicts = classify_text(posts, chain, keep=["post_id", "text"]).select(
+        "post_id", "text", "prediction", "label_name", "confidence"
     )
     return parquet_sink(verdicts, out_path or fresh_path(spark, "post_verdicts"))
 
