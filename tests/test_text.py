@@ -95,6 +95,6 @@ def test_cleaner_runs_once_per_row(spark):
 
     df = spark.createDataFrame([(1, "a"), (2, "")], "row_no long, tweet string")
     plan = C.keep_non_empty(C.with_clean_text(df))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("regexp_replace") == 5
+    assert plan.count("regexp_replace") == 4
     assert [r[0] for r in C.keep_non_empty(C.with_clean_text(df)).select("row_no").collect()] == [1]
     assert F is not None

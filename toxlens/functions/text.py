@@ -45,7 +45,8 @@ def clean_text(text: Column | str) -> Column:
     t = F.regexp_replace(t, HTTP_LINK, " ")
     t = F.regexp_replace(t, WWW_LINK, " ")
     t = F.regexp_replace(t, MENTION, " ")
-    t = F.regexp_replace(t, "#", " ")
+    # Hash signs are outside a-z, so the next rule already turns them (with
+    # their neighbouring non-letters) into one space: no separate pass.
     t = F.regexp_replace(t, "[^a-z]+", " ")
     return F.trim(t)
 
