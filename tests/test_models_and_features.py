@@ -113,3 +113,15 @@ def test_save_and_load_any_model(spark, docs, scratch_dir):
         assert type(back) is type(model)
     again = load_model(spark, f"{scratch_dir}/nb").transform(train).select("probability").collect()
     assert again == nb.transform(train).select("probability").collect()
+
+
+def test_idf_from_counts_equals_fitted_idf(spark, docs):
+    vocab = FE.fit_vocabulary(docs, min_df=1)
+    cv = FE.count_vectorizer(FE.vocabulary_terms(vocab))
+    counted = cv.transform(docs)
+    fitted = FE.fit_idf(counted).transform(counted).select("row_no", "features").orderBy("row_no").collect()
+    scaler = FE.idf_scaler(FE.idf_from_counts(vocab, docs.count()))
+    built = scaler.transform(counted).select("row_no", "features").orderBy("row_no").collect()
+    for a, b in zip(fitted, built):
+        assert a.features.toArray() == pytest.approx(b.features.toArray(), rel=1e-12, abs=1e-15)
+        assert list(a.features.indices) == list(b.features.indices)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, IDFModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -59,10 +60,29 @@ def count_vectorizer(terms: list[str], tokens: str = "filtered_tokens", out: str
 
 def fit_idf(counted: DataFrame, raw: str = "raw_features", out: str = "features") -> IDFModel:
     """``idf = ln((N + 1) / (df + 1))`` with no minimum document frequency;
-    ``N`` counts documents whose vector is zero."""
+    ``N`` counts documents whose vector is zero. This is a separate pass over
+    the count vectors; when the document frequencies are already known (from
+    the vocabulary fit) :func:`idf_from_counts` and :func:`idf_scaler` give
+    the same weights without it."""
     return IDF(inputCol=raw, outputCol=out, minDocFreq=0).fit(counted)
 
 
+def idf_from_counts(vocabulary: DataFrame, n_docs: int) -> DataFrame:
+    """``idx, term, df, idf`` from the document frequencies gathered while
+    fitting the vocabulary: ``idf = ln((N + 1) / (df + 1))``, with ``N`` all
+    fitted documents (those without a vocabulary word included)."""
+    idf = F.log((F.lit(float(n_docs)) + F.lit(1.0)) / (F.col("df").cast("double") + F.lit(1.0)))
+    return vocabulary.select("idx", "term", "df", idf.alias("idf"))
+
+
+def idf_scaler(idf_table: DataFrame, raw: str = "raw_features", out: str = "features") -> ElementwiseProduct:
+    """TF-IDF as an element-wise product of the term counts with the IDF
+    vector (vocabulary-sized, built from ``idf_table``). Entries whose IDF is
+    0 stay in the sparse vector as explicit zeros, as with ``IDFModel``."""
+    weights = [r["idf"] for r in idf_table.orderBy("idx").select("idf").collect()]
+    return ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol=raw, outputCol=out)
+
+
 def idf_table(spark: SparkSession, model: IDFModel, terms: list[str]) -> DataFrame:
     """``idx, term, df, idf`` from a fitted IDF model (vocabulary-sized)."""
     idf = model.idf.toArray().tolist()

@@ -12,9 +12,14 @@ def label_weights(docs: DataFrame, label: str = "label", labels: tuple[int, ...]
     label counts as one document. One aggregation whose result has one row
     per label value; the weights are computed from those few numbers."""
     counts = {r[0]: r[1] for r in docs.groupBy(label).agg(F.count(F.lit(1))).collect()}
+    return weights_from_counts(docs.sparkSession, counts, label, labels)
+
+
+def weights_from_counts(spark, counts: dict, label: str = "label", labels: tuple[int, ...] = (0, 1)) -> DataFrame:
+    """Class weights from documents per label (see :func:`label_weights`)."""
     total = sum(counts.values())
     rows = [(v, total / (len(labels) * (counts.get(v) or 1))) for v in labels]
-    return docs.sparkSession.createDataFrame(rows, f"{label} int, class_weight double")
+    return spark.createDataFrame(rows, f"{label} int, class_weight double")
 
 
 def with_class_weights(docs: DataFrame, weights: DataFrame, label: str = "label") -> DataFrame:

@@ -138,19 +138,32 @@ class CorpusFlow:
             self._memo["terms"] = FE.vocabulary_terms(self.vocabulary())
         return self._memo["terms"]
 
+    def label_counts(self) -> dict:
+        """Fitted documents per label (one small aggregation, a few numbers)."""
+        if "label_counts" not in self._memo:
+            rows = self.fit_documents().groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
+            self._memo["label_counts"] = {r["label"]: r["n"] for r in rows}
+        return self._memo["label_counts"]
+
+    def idf(self) -> DataFrame:
+        """``idx, term, df, idf`` from the vocabulary's document frequencies (stored)."""
+        n_docs = sum(self.label_counts().values())
+        return self._table("idf", lambda: FE.idf_from_counts(self.vocabulary(), n_docs).coalesce(1))
+
     def feature_model(self) -> PipelineModel:
-        """Term counts and IDF as one saved model over ``filtered_tokens``."""
+        """Term counts and IDF weighting as one saved model over ``filtered_tokens``.
+
+        The IDF weights come from the document frequencies of the vocabulary
+        fit, so no extra pass over the documents is needed."""
         def build() -> PipelineModel:
-            cv = FE.count_vectorizer(self.terms())
-            idf = FE.fit_idf(cv.transform(self.fit_documents()))
-            return PipelineModel(stages=[cv, idf])
+            return PipelineModel(stages=[FE.count_vectorizer(self.terms()), FE.idf_scaler(self.idf())])
 
         return self._model("feature_model", PipelineModel, build)
 
     def weights(self) -> DataFrame:
-        """One row per label, from one aggregation; kept in memory, not stored."""
+        """One row per label; kept in memory, not stored."""
         if "weights" not in self._memo:
-            self._memo["weights"] = S.label_weights(self.fit_documents())
+            self._memo["weights"] = S.weights_from_counts(self.spark, self.label_counts())
         return self._memo["weights"]
 
     def _featurize(self, docs: DataFrame) -> DataFrame:

@@ -37,8 +37,7 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """``idx, term, df, idf`` of the fitted IDF model."""
-    flow = get_flow(spark, data_dir)
-    return FE.idf_table(spark, flow.feature_model().stages[1], flow.terms())
+    return get_flow(spark, data_dir).idf()
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
