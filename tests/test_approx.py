@@ -10,7 +10,6 @@ import pytest
 
 from tests.registry import job
 from toxlens.functions import text as T
-from toxlens.operators import metrics as E
 from toxlens.sources import tables
 
 
@@ -114,7 +113,6 @@ def test_comparison_matches_scored_rows(spark, data):
     best = job("best_model")(spark, data).first()
     top = max(comparison.values(), key=lambda r: (r.f1, [-ord(ch) for ch in r.model]))
     assert best.model == top.model
-    assert E is not None
 
 
 def test_new_post_verdicts_are_consistent(spark, data):

@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from toxlens.operators import features as FE
 from toxlens.operators import models as M
@@ -97,7 +96,6 @@ def test_logistic_objective_is_minimal(spark, docs):
             nb[j] += d
             assert objective(nb, b0) >= best * (1 - 1e-4)
     assert objective(b, b0 + 1e-3) >= best * (1 - 1e-4)
-    assert F is not None
 
 
 def test_save_and_load_any_model(spark, docs, scratch_dir):

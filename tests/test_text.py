@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from toxlens.functions import text as T
 
@@ -97,4 +96,3 @@ def test_cleaner_runs_once_per_row(spark):
     plan = C.keep_non_empty(C.with_clean_text(df))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 4
     assert [r[0] for r in C.keep_non_empty(C.with_clean_text(df)).select("row_no").collect()] == [1]
-    assert F is not None

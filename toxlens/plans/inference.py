@@ -9,7 +9,6 @@ from pyspark.sql.window import Window
 from toxlens.functions import text as T
 from toxlens.functions.time import utc_day
 from toxlens.operators import models as M
-from toxlens.operators import profile as P
 from toxlens.plans.flow import get_flow
 from toxlens.sources import tables
 from toxlens.sources.files import parquet_sink
