@@ -47,20 +47,20 @@ def stream_hourly_flag_rate(spark: SparkSession, data_dir: str, out_dir: str | N
     each hour is emitted once when the watermark closes it."""
     out = out_dir or fresh_path(spark, "stream_hourly_flag_rate")
     stream = _on_time_scored(spark, data_dir, S.watermarked_posts(_source(spark, data_dir, max_files)))
-    S.append_to_table(S.hourly_flag_counts(stream), f"{out}/hours", f"{out}/checkpoint")
+    mark = S.append_to_table(S.hourly_flag_counts(stream), f"{out}/hours", f"{out}/checkpoint")
     emitted = spark.read.parquet(f"{out}/hours")
     batch = _on_time_scored(spark, data_dir, tables.read_posts(spark, data_dir))
-    return S.flush_open_hours(spark, emitted, batch, S.hourly_flag_counts)
+    return S.flush_open_hours(spark, emitted, batch, S.hourly_flag_counts, mark)
 
 
 def stream_hot_account_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """One alert per account and UTC hour with at least five flagged on-time posts."""
     out = out_dir or fresh_path(spark, "stream_hot_account_alerts")
     stream = _on_time_scored(spark, data_dir, S.watermarked_posts(_source(spark, data_dir, max_files)))
-    S.append_to_table(S.hot_account_windows(stream), f"{out}/alerts", f"{out}/checkpoint")
+    mark = S.append_to_table(S.hot_account_windows(stream), f"{out}/alerts", f"{out}/checkpoint")
     emitted = spark.read.parquet(f"{out}/alerts")
     batch = _on_time_scored(spark, data_dir, tables.read_posts(spark, data_dir))
-    return S.flush_open_hours(spark, emitted, batch, S.hot_account_windows)
+    return S.flush_open_hours(spark, emitted, batch, S.hot_account_windows, mark)
 
 
 def stream_late_post_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:

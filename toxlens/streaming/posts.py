@@ -23,6 +23,7 @@ applied to the stored input in batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,23 @@ def post_stream(
     return reader.parquet(source_dir)
 
 
-def run_available(writer) -> None:
-    """Process everything available now in micro-batches, then stop."""
+def run_available(writer):
+    """Process everything available now in micro-batches, then stop; returns
+    the finished ``StreamingQuery``."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return query
+
+
+def final_watermark(query) -> dt.datetime | None:
+    """The event-time watermark a finished query ended with (UTC), if any."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
 
 
 def dedupe_posts(stream: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -137,11 +149,13 @@ def distinct_accounts_per_day(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # -- sinks -------------------------------------------------------------------
 
-def append_to_table(df: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet table, exactly once."""
-    run_available(
+def append_to_table(df: DataFrame, out_path: str, checkpoint: str) -> dt.datetime | None:
+    """Append a stream to a Parquet table, exactly once; returns the final
+    event-time watermark (None for a stream without one)."""
+    query = run_available(
         df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", out_path)
     )
+    return final_watermark(query)
 
 
 def upsert_changes(df: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -172,13 +186,20 @@ def flush_open_hours(
     emitted: DataFrame,
     batch_input: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
+    watermark: dt.datetime | None = None,
 ) -> DataFrame:
     """Emitted final hours plus the hours still open at the end of a bounded replay.
 
-    Hours are emitted in order as the watermark passes them, so every hour
-    after the last emitted one is open; those are computed by ``compute`` over
-    ``batch_input`` restricted to them (the filter reaches the Parquet scan).
+    An hour is emitted once the watermark reaches its end, so with the
+    stream's final ``watermark`` every hour from the one holding it onwards
+    is open; those are computed by ``compute`` over ``batch_input``
+    restricted to them (the filter reaches the Parquet scan). Without a known
+    watermark, every hour after the last emitted one is taken as open.
     """
+    if watermark is not None:
+        open_from = watermark.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+        done = emitted.where(F.col("window_start") < F.lit(open_from))
+        return done.unionByName(compute(batch_input.where(F.col("posted_at") >= F.lit(open_from))))
     last = emitted.agg(F.max("window_start")).first()[0]
     tail_input = batch_input if last is None else batch_input.where(F.col("posted_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
     return emitted.unionByName(compute(tail_input))
