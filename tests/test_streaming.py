@@ -106,3 +106,37 @@ def test_merge_verdicts_upserts(spark, scratch_dir):
     out = merge_verdicts(spark, table, b2)
     got = {r.post_id: r.score for r in out.collect()}
     assert got == {1: 0.1, 2: 0.2, 3: 0.7}
+
+
+def test_emitted_and_flushed_hours_cover_each_hour_once(spark, scratch_dir):
+    src = Path(scratch_dir) / "src"
+    src.mkdir()
+    # Three arrival files, each a few hours of made-up posts, one replayed.
+    pq.write_table(_posts(range(0, 240, 7)), src / "a.parquet")
+    pq.write_table(_posts(list(range(240, 480, 7)) + [7, 14]), src / "b.parquet")
+    pq.write_table(_posts(range(480, 720, 7)), src / "c.parquet")
+    out = f"{scratch_dir}/out"
+
+    def flagged(df):
+        return df.withColumn("prediction", (F.col("post_id") % 2).cast("int"))
+
+    stream = S.on_time(S.watermarked_posts(S.post_stream(spark, str(src), "*.parquet", max_files_per_trigger=1)))
+    mark = S.append_to_table(S.hourly_flag_counts(flagged(stream)), f"{out}/hours", f"{out}/ck")
+    emitted = spark.read.parquet(f"{out}/hours")
+    assert mark is not None and emitted.count() > 0
+    batch = flagged(S.on_time(spark.read.parquet(str(src)).dropDuplicates(["post_id"])))
+    got = S.flush_open_hours(spark, emitted, batch, S.hourly_flag_counts, mark)
+    want = S.hourly_flag_counts(batch)
+    assert got.count() == got.select("window_start").distinct().count()
+    assert_same_rows(got.collect(), want.collect())
+
+
+def test_bounded_dedupe_state(spark, scratch_dir):
+    src = Path(scratch_dir) / "src"
+    src.mkdir()
+    pq.write_table(_posts(list(range(0, 30)) + [1, 2, 3]), src / "a.parquet")
+    pq.write_table(_posts([4, 5, 30, 31]), src / "b.parquet")
+    stream = S.dedupe_posts(S.post_stream(spark, str(src), "*.parquet", max_files_per_trigger=1), horizon="1 day")
+    S.append_to_table(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    out = spark.read.parquet(f"{scratch_dir}/out")
+    assert out.count() == 32 == out.select("post_id").distinct().count()
