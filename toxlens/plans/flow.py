@@ -74,8 +74,9 @@ class CorpusFlow:
             self._memo[name] = df
         return self._memo[name]
 
-    def _model(self, name: str, loader, build: Callable[[], object]):
-        """A saved model: loaded when a previous job stored it, else fitted and saved."""
+    def _model(self, name: str, loader, build: Callable[[], object], reload: bool = False):
+        """A saved model: loaded when a previous job stored it, else fitted and
+        saved (and, with ``reload``, used as loaded back from storage)."""
         if name not in self._memo:
             path = self._path(name)
             try:
@@ -83,6 +84,8 @@ class CorpusFlow:
             except Exception:
                 model = build()
                 model.write().overwrite().save(path)
+                if reload:
+                    model = loader.load(path)
             self._memo[name] = model
         return self._memo[name]
 
@@ -210,7 +213,7 @@ class CorpusFlow:
             clf = self.naive_bayes() if classifier == "naive_bayes" else self.logistic()
             return scoring_chain(text, self.feature_model(), clf)
 
-        return self._model(name, PipelineModel, build)
+        return self._model(name, PipelineModel, build, reload=True)
 
 
 _FLOWS: dict[tuple, CorpusFlow] = {}
