@@ -63,3 +63,16 @@ def test_auc_matches_pair_count(spark, seed):
     assert E.roc_auc(df).first().auc == pytest.approx(float(wins / (len(pos) * len(neg))))
     grouped = E.compare_models(df.withColumn("model", df.label * 0 + 1))
     assert grouped.first().auc == pytest.approx(round(float(wins / (len(pos) * len(neg))), 4))
+
+
+def test_auc_equals_spark_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from tests.registry import job
+
+    scored = job("positive_probability")(spark, sf001)
+    ours = E.roc_auc(scored).first().auc
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    theirs = evaluator.evaluate(scored.select(F.col("label").cast("double").alias("label"), "score"))
+    assert ours == pytest.approx(theirs, rel=1e-9)
