@@ -21,7 +21,8 @@ def test_preprocessing_stays_in_the_jvm(spark, sf0001):
 
 
 def test_scoring_chain_stays_in_the_jvm(spark, sf0001):
-    plan = physical(inference.scored_posts(spark, sf0001))
+    posts = tables.read_posts(spark, sf0001)
+    plan = physical(inference.score_posts(spark, sf0001, posts))
     for node in ("BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan
 

@@ -65,6 +65,11 @@ class CorpusFlow:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table derived from this flow's inputs and models, stored once
+        under the flow's folder and read back by every later job."""
+        return self._table(name, build)
+
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
             path = self._path(name)
