@@ -14,6 +14,7 @@ from toxlens.sources import tables
 from toxlens.sources.files import parquet_sink
 from toxlens.sources.storage import fresh_path
 
+
 def classify_text(df: DataFrame, chain, keep: list[str] | None = None) -> DataFrame:
     """Score any table with a saved chain from raw text to prediction:
     ``*keep, score, prediction, label_name, confidence``. Every row gets a
@@ -25,6 +26,7 @@ def classify_text(df: DataFrame, chain, keep: list[str] | None = None) -> DataFr
     )
     return scored.select("*", *M.label_predictions(probability="score"))
 
+
 def score_posts(spark: SparkSession, data_dir: str, posts: DataFrame, classifier: str = "naive_bayes",
                 keep: list[str] | None = None) -> DataFrame:
     """``*keep, score, prediction`` for each row of ``posts`` through the saved
@@ -36,6 +38,7 @@ def score_posts(spark: SparkSession, data_dir: str, posts: DataFrame, classifier
         *keep, M.positive_probability().alias("score"), F.col("prediction").cast("int").alias("prediction")
     )
 
+
 def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct incoming posts with their naive Bayes score and prediction.
 
@@ -47,6 +50,7 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: score_posts(spark, data_dir, tables.read_posts(spark, data_dir)).drop("text"),
     )
 
+
 def classify_new_posts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Verdicts for every distinct incoming post from the saved logistic chain,
     written as a table (overwriting) and read back."""
@@ -57,11 +61,13 @@ def classify_new_posts(spark: SparkSession, data_dir: str, out_path: str | None
     )
     return parquet_sink(verdicts, out_path or fresh_path(spark, "post_verdicts"))
 
+
 def classify_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct conversation row scored by the saved naive Bayes chain."""
     conv = tables.read_conversations(spark, data_dir).distinct()
     return score_posts(spark, data_dir, conv, keep=["conv_id", "turn", "role", "text"])
 
+
 def top_flagged_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Accounts with the most flagged posts. The per-account aggregation
     combines map-side, so one account sending a third of all posts is reduced
@@ -77,6 +83,7 @@ def top_flagged_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
         (F.col("n_flagged") / F.col("n_posts")).alias("flag_share"),
     )
 
+
 def oov_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of writing: words, words outside the vocabulary, and posts
     with no vocabulary word. Counts come from each post's term-count vector,
@@ -106,6 +113,7 @@ def oov_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_zero_vector",
     )
 
+
 def score_distribution_by_day(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Per UTC day and score decile bin (empty bins included): posts and share."""
     s = scored_posts(spark, data_dir).select(utc_day("posted_at").alias("day"), "score")
@@ -118,6 +126,7 @@ def score_distribution_by_day(spark: SparkSession, data_dir: str, bins: int = 10
         (F.coalesce(F.col("n"), F.lit(0)) / F.col("day_total")).alias("share"),
     )
 
+
 def flag_rate_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flagged posts per normalised language tag (null is its own group)."""
     s = scored_posts(spark, data_dir)
@@ -126,6 +135,7 @@ def flag_rate_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return g.withColumn("flag_rate", F.col("n_flagged") / F.col("n_posts"))
 
+
 def flagged_reply_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rate of replies to flagged posts against replies to other posts.
 
