@@ -9,6 +9,7 @@ from toxlens.functions import text as T
 
 
 def with_clean_text(df: DataFrame, text: str = "tweet", out: str = "clean_text") -> DataFrame:
+    """Add the model-side cleaned text of ``text`` as ``out``."""
     return df.withColumn(out, T.clean_text(text))
 
 

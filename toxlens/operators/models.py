@@ -98,6 +98,7 @@ def naive_bayes_parameters(spark: SparkSession, model: NaiveBayesModel, terms: l
 
 
 def naive_bayes_summary(spark: SparkSession, model: NaiveBayesModel) -> DataFrame:
+    """``label, log_prior, n_classes, n_features, model_type`` of a fitted model."""
     pi = model.pi.toArray().tolist()
     rows = [(c, float(p), int(model.numClasses), int(model.numFeatures), model.getModelType()) for c, p in enumerate(pi)]
     return spark.createDataFrame(rows, "label int, log_prior double, n_classes int, n_features int, model_type string")

@@ -35,36 +35,43 @@ def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, clean_text``: the model-side cleaner applied to every corpus line."""
     c = tables.read_corpus(spark, data_dir)
     return c.select("row_no", T.clean_text("tweet").alias("clean_text"))
 
 
 def clean_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, profile_text``: the profiling cleaner (hash signs deleted, lower-cased last)."""
     c = tables.read_corpus(spark, data_dir)
     return c.select("row_no", T.clean_text_profile("tweet").alias("profile_text"))
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, tokens``: cleaned text split at spaces (``""`` gives ``[""]``)."""
     c = tables.read_corpus(spark, data_dir)
     return c.select("row_no", T.tokenize(T.clean_text("tweet")).alias("tokens"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, filtered_tokens``: tokens without English stop words, order and repeats kept."""
     c = tables.read_corpus(spark, data_dir)
     return c.select("row_no", T.remove_stop_words(T.tokenize(T.clean_text("tweet"))).alias("filtered_tokens"))
 
 
 def drop_empty_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, clean_text`` of the lines whose cleaned text still holds a word."""
     c = tables.read_corpus(spark, data_dir).select("row_no", "tweet")
     return C.keep_non_empty(C.with_clean_text(c)).select("row_no", "clean_text")
 
 
 def char_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, n_chars``: code points of the raw text (null stays null)."""
     c = tables.read_corpus(spark, data_dir)
     return c.select("row_no", T.char_length("tweet").alias("n_chars"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, n_words``: runs of non-white-space in the raw text."""
     c = tables.read_corpus(spark, data_dir)
     return c.select("row_no", T.word_count("tweet").alias("n_words"))
 

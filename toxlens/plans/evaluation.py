@@ -29,6 +29,7 @@ def nb_scored(flow: CorpusFlow, docs: DataFrame | None = None) -> DataFrame:
 
 
 def lr_scored(flow: CorpusFlow, docs: DataFrame | None = None) -> DataFrame:
+    """``row_no, label, score, prediction`` from the logistic model."""
     docs = flow.test() if docs is None else docs
     out = flow.logistic().transform(docs)
     return out.select(
@@ -37,15 +38,18 @@ def lr_scored(flow: CorpusFlow, docs: DataFrame | None = None) -> DataFrame:
 
 
 def score_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class log scores, probability of hate speech and prediction per test document."""
     s = nb_scored(get_flow(spark, data_dir))
     return s.select("row_no", "raw_0", "raw_1", F.col("score").alias("probability"), "prediction")
 
 
 def positive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, label, score``: the naive Bayes probability of label 1 used by ROC and AUC."""
     return nb_scored(get_flow(spark, data_dir)).select("row_no", "label", "score")
 
 
 def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable verdict and confidence (the larger class probability) per test document."""
     s = nb_scored(get_flow(spark, data_dir))
     return s.select("row_no", "prediction", *M.label_predictions(probability="score"))
 
@@ -82,30 +86,37 @@ def score_training_preview(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes test counts by actual and predicted label, all four cells."""
     return E.confusion_matrix(nb_scored(get_flow(spark, data_dir)))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes accuracy, precision, recall and F1 for the hate-speech class."""
     return E.binary_metrics(nb_scored(get_flow(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support for naive Bayes."""
     return E.classification_report(nb_scored(get_flow(spark, data_dir)))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the naive Bayes test scores."""
     return E.roc_curve(nb_scored(get_flow(spark, data_dir)))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the naive Bayes ROC curve."""
     return E.roc_auc(nb_scored(get_flow(spark, data_dir)))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the naive Bayes ROC curve from equal-count score bins."""
     return E.approx_roc_auc(nb_scored(get_flow(spark, data_dir)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded test metrics of both models, one row per model."""
     return E.compare_models(score_test_set(spark, data_dir))
 
 
@@ -130,6 +141,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model with the highest rounded test F1 (ties by name)."""
     return E.best_model(evaluate_models(spark, data_dir))
 
 

@@ -33,6 +33,7 @@ CorpusReader = Callable[[SparkSession, str], DataFrame]
 
 @dataclass
 class FlowParams:
+    """Parameters of the training flow (vocabulary, split, models)."""
     fit_on: str = "all"
     vocab_size: int = 20000
     min_df: int = 5
@@ -52,6 +53,7 @@ SOURCES: dict[str, CorpusReader] = {
 
 @dataclass
 class CorpusFlow:
+    """The stored stages of training for one corpus and parameter set."""
     spark: SparkSession
     data_dir: str
     source: str = "tweet_corpus"

@@ -47,10 +47,12 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per column of the corpus as stored."""
     return P.missing_counts(tables.read_table(spark, data_dir, "tweet_corpus"))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per class with its name, binary label and share."""
     c = tables.read_corpus(spark, data_dir).select("class")
     return P.class_distribution(c, tables.read_class_names(spark, data_dir))
 
@@ -63,14 +65,17 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def char_length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """50-bin histogram of post length in characters."""
     return P.histogram(_lengths(spark, data_dir).select("n_chars"), "n_chars", bins)
 
 
 def word_count_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """40-bin histogram of post length in words."""
     return P.histogram(_lengths(spark, data_dir).select("n_words"), "n_words", bins)
 
 
 def char_length_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of post length in characters, scaled to the 50-bin histogram."""
     return P.density_curve(_lengths(spark, data_dir).select("n_chars"), "n_chars", bins=50, points=200)
 
 
@@ -81,14 +86,17 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent profiling-cleaner words."""
     return P.top_by_count(term_frequencies(spark, data_dir), k)
 
 
 def class_collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Adjacent word pairs per binary label scored by the log-likelihood ratio."""
     return P.class_collocations(_labelled_words(profiled_rows(spark, data_dir)), threshold=threshold)
 
 
 def class_top_terms(spark: SparkSession, data_dir: str, k: int = 300) -> DataFrame:
+    """Word clouds per binary label as weighted words and phrases."""
     return P.class_top_terms(_labelled_words(profiled_rows(spark, data_dir)), k=k)
 
 

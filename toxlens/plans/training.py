@@ -47,11 +47,13 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, label, class_weight`` of every labelled document."""
     flow = get_flow(spark, data_dir)
     return S.with_class_weights(flow.documents(), flow.weights()).select("row_no", "label", "class_weight")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_no, label`` of the exact 80% training sample."""
     return get_flow(spark, data_dir).train_documents().select("row_no", "label")
 
 
@@ -62,10 +64,12 @@ def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.8,
 
 
 def holdout_except(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set: one row per (clean_text, label) pair absent from training."""
     return get_flow(spark, data_dir).test_documents().select("row_no", "clean_text", "label")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label in the training and test sets."""
     flow = get_flow(spark, data_dir)
     return S.split_summary(flow.train_documents(), flow.test_documents())
 
@@ -122,6 +126,7 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training summary of a freshly fitted logistic model."""
     return M.logistic_summary(spark, get_flow(spark, data_dir).fresh_logistic())
 
 
@@ -141,10 +146,12 @@ def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and log priors of the saved naive Bayes model."""
     return M.naive_bayes_summary(spark, get_flow(spark, data_dir).naive_bayes())
 
 
 def nb_indicative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Words with the largest naive Bayes log-likelihood ratio for hate speech."""
     flow = get_flow(spark, data_dir)
     return M.indicative_terms(M.naive_bayes_parameters(spark, flow.naive_bayes(), flow.terms()), k)
 

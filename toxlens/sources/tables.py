@@ -22,6 +22,7 @@ POST_SCHEMA = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -62,10 +63,12 @@ def read_posts(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataF
 
 
 def read_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class code to name lookup."""
     return read_table(spark, data_dir, "class_names").select("class", "class_name")
 
 
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversation turns as stored (repeats included)."""
     return read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
 
 

@@ -130,6 +130,7 @@ def late_post_counts(posts: DataFrame, late_seconds: int = ON_TIME_SECONDS) -> D
 
 
 def account_flag_totals(scored: DataFrame) -> DataFrame:
+    """Posts, flagged posts and first and last writing time per account."""
     return scored.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("prediction") == 1).alias("n_flagged"),
