@@ -123,3 +123,13 @@ def test_idf_from_counts_equals_fitted_idf(spark, docs):
     for a, b in zip(fitted, built):
         assert a.features.toArray() == pytest.approx(b.features.toArray(), rel=1e-12, abs=1e-15)
         assert list(a.features.indices) == list(b.features.indices)
+
+
+def test_naive_bayes_refuses_a_missing_label(spark, docs):
+    cv = FE.count_vectorizer(["bad", "good"])
+    only_negative = docs.where("label = 0")
+    train = cv.transform(S.with_class_weights(only_negative, S.label_weights(only_negative))).withColumnRenamed(
+        "raw_features", "features"
+    )
+    with pytest.raises(ValueError, match="missing"):
+        M.fit_naive_bayes(train)

@@ -78,9 +78,19 @@ def fit_naive_bayes(
     label: str = "label",
     weight: str = "class_weight",
     smoothing: float = 1.0,
+    labels: tuple[int, ...] = (0, 1),
 ) -> NaiveBayesModel:
     """Weighted multinomial naive Bayes on non-negative (TF-IDF) features:
-    one distributed aggregation of per-class feature sums."""
+    one distributed aggregation of per-class feature sums.
+
+    Spark fits one class per label present, so a label missing from the
+    training rows would leave a one-class model that names the wrong label;
+    that case is refused (one small distinct-label aggregation checks it).
+    """
+    present = {r[0] for r in train.select(label).distinct().collect()}
+    missing = sorted(set(labels) - present)
+    if missing:
+        raise ValueError(f"naive Bayes needs every label in the training rows; missing: {missing}")
     nb = NaiveBayes(featuresCol=features, labelCol=label, weightCol=weight, smoothing=smoothing, modelType="multinomial")
     return nb.fit(train)
 
