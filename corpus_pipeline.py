@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxlens.llm import decontamination, quality_classifier, repeated_passages, subword
 from toxlens.llm import near_duplicates as near
-from toxlens.llm import quality_classifier, subword
 from toxlens.llm.components import stored
 from toxlens.llm.queries import tokenizer_file
 from toxlens.llm.rows import free_name
@@ -31,6 +31,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages of 240 bytes or more (some 40 words) that occur more than once.
+
+    A document of which no word is left goes. Bytes of a character that was cut
+    apart go with the passage, and ``n_chars`` follows the new text.
+    """
+    kept = free_name(docs, "kept_text")
+    left = repeated_passages.without_repeated_passages(docs.withColumn(kept, F.col("text")), length=240, text=kept)
+    changed = F.col("n_removed") > 0
+    text = F.when(changed, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
+    left = left.withColumn("text", text).where(~changed | F.col("text").rlike(r"\w"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return left.select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that contain no benchmark item."""
+    items = free_name(docs, "items")
+    found = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"), output=items)
+    return found.where(F.size(items) == 0).select(*docs.columns)
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document with its SentencePiece ids."""
     return subword.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"))
@@ -39,6 +62,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 STAGES = [
     ("quality classifier", keep_good_texts),
     ("near duplicates", keep_one_of_each_group),
+    ("repeated passages", remove_repeated_passages),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("subword encoding", encode_texts),
 ]
 

@@ -34,8 +34,9 @@ class WordCodes(dict):
 
     LIMIT = 500_000
 
-    def __missing__(self, word: bytes) -> int:
-        code = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    def __missing__(self, word: str | bytes) -> int:
+        data = word if isinstance(word, bytes) else word.encode("utf-8", "surrogatepass")
+        code = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little")
         if len(self) < self.LIMIT:
             self[word] = code
         return code
@@ -44,6 +45,16 @@ class WordCodes(dict):
 CODES = WordCodes()
 
 
+def shingles(codes: np.ndarray, size: int) -> np.ndarray:
+    """Code of the ``size`` words that start at each place of ``codes``, as far as there are as many."""
+    count = max(0, len(codes) - size + 1)
+    mixed = np.full(count, size, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ codes[k : count + k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct codes of the ``words``-word shingles of ``text``.
 
@@ -53,14 +64,12 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     # bytes.lower and bytes.split know ASCII letters and white space only, as wanted here.
     tokens = (text or "").encode("utf-8", "surrogatepass").lower().split()
     codes = np.fromiter(map(CODES.__getitem__, tokens), np.uint64, len(tokens))
-    if not len(codes):
-        return codes
-    size = min(words, len(codes))
-    mixed = np.full(len(codes) - size + 1, size, np.uint64)
-    for k in range(size):
-        mixed = (mixed ^ codes[k : len(codes) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return np.unique(shingles(codes, min(words, len(codes)))) if len(codes) else codes
+
+
+def shuffled(codes: np.ndarray) -> np.ndarray:
+    """The first permutation: places of shingle codes among the 32-bit integers."""
+    return (codes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
 
 
 def permuted(x: np.ndarray) -> np.ndarray:
@@ -73,9 +82,9 @@ def permuted(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def circulant_signature(shingles: np.ndarray, size: int) -> np.ndarray:
+def circulant_signature(codes: np.ndarray, size: int) -> np.ndarray:
     """``size`` MinHash coordinates: coordinate k is the minimum under the second permutation shifted k places."""
-    first = (shingles * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
+    first = shuffled(codes)
     out = np.empty(size, np.uint32)
     step = max(1, 65_536 // len(first))
     for k in range(0, size, step):

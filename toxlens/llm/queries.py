@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxlens.llm import decontamination, quality_classifier, repeated_passages, subword, token_counts
 from toxlens.llm import near_duplicates as near
-from toxlens.llm import quality_classifier, subword, token_counts
 from toxlens.sources.storage import fresh_path
 from toxlens.sources.tables import read_table
 
@@ -56,3 +56,18 @@ def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as counts and digests."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return subword.round_trip(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once all 400-byte strings that occur more than once are gone."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.without_repeated_passages(docs, length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of its five-word shingles that the document holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.item_id", "item.containment")
