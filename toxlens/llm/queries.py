@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxlens.llm import decontamination, quality_classifier, repeated_passages, subword, token_counts
+from toxlens.llm import decontamination, quality_classifier, repeated_passages, sharding, subword, token_counts, web_archive
 from toxlens.llm import near_duplicates as near
 from toxlens.sources.storage import fresh_path
 from toxlens.sources.tables import read_table
@@ -71,3 +71,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.item_id", "item.containment")
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back through its capture index."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    archive = web_archive.write_archive(pages, fresh_path(spark, "archive"))
+    return web_archive.read_captures(pages, archive, page_id="page_id").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    placed = sharding.balanced_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
