@@ -111,12 +111,12 @@ def fold(doc_id: str):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text", sample_rows: int = 6_000) -> NgramModel:
-    """Fit on at most ``sample_rows`` labelled documents outside fold 1.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int, doc_id: str = "doc_id", text: str = "text") -> tuple[list[str | None], list[int]]:
+    """Texts and 0/1 labels of at most ``sample_rows`` labelled documents outside fold 1.
 
     The sample is the labelled rows with the smallest hash of their id. Only
-    their ids are broadcast and only their texts reach the trainer, so its size
-    does not grow with the tables. Rows with a null id or label are left out.
+    their ids are broadcast and only their texts are collected, so its size does
+    not grow with the tables. Rows with a null id or label are left out.
     """
     chosen = (
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
@@ -131,7 +131,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
         .toArrow()
         .sort_by([("place", "ascending"), ("label", "ascending"), ("text", "ascending")])
     )
-    return fit_ftrl(rows.column("text").to_pylist(), rows.column("label").to_pylist())
+    return rows.column("text").to_pylist(), rows.column("label").to_pylist()
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 6_000, doc_id: str = "doc_id", text: str = "text") -> NgramModel:
+    """The n-gram model fitted on a ``labelled_sample`` of ``docs``."""
+    return fit_ftrl(*labelled_sample(docs, labels, label, sample_rows, doc_id, text))
 
 
 def score_quality(docs: DataFrame, model: NgramModel, text: str = "text", output: str = "score") -> DataFrame:

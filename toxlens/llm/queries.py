@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxlens.llm import decontamination, quality_classifier, repeated_passages, sharding, subword, token_counts, web_archive
+from toxlens.llm import (
+    chat,
+    decontamination,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    subword,
+    token_counts,
+    web_archive,
+)
 from toxlens.llm import near_duplicates as near
 from toxlens.sources.storage import fresh_path
 from toxlens.sources.tables import read_table
@@ -84,3 +94,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, equal texts together."""
     placed = sharding.balanced_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether its lines are mostly content."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    texts, good = quality_classifier.labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality", sample_rows=2000)
+    return quality_rules.apply_quality_rules(docs, quality_rules.fit_line_field(texts, good)).drop("text")
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations that are no snapshot of a longer one, rendered for training."""
+    return chat.render_conversations(read_table(spark, data_dir, "conversations"))
