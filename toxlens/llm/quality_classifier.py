@@ -78,7 +78,7 @@ class NgramModel:
         return float(1 / (1 + np.exp(-(self.intercept + self.weights[at] @ value))))
 
 
-def fit_ftrl(texts: list[str | None], labels: list[int], bits: int = 18, epochs: int = 4, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> NgramModel:
+def fit_ftrl(texts: list[str | None], labels: list[int], bits: int = 18, epochs: int = 15, alpha: float = 2.0, beta: float = 1.0, l1: float = 0.001, l2: float = 0.01) -> NgramModel:
     """Follow-the-regularised-leader (proximal) logistic regression over ``texts`` in the order given.
 
     ``alpha`` and ``beta`` set the per-weight learning rate, ``l1`` and ``l2``
@@ -134,7 +134,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_rows:
     return rows.column("text").to_pylist(), rows.column("label").to_pylist()
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 6_000, doc_id: str = "doc_id", text: str = "text") -> NgramModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 4_000, doc_id: str = "doc_id", text: str = "text") -> NgramModel:
     """The n-gram model fitted on a ``labelled_sample`` of ``docs``."""
     return fit_ftrl(*labelled_sample(docs, labels, label, sample_rows, doc_id, text))
 

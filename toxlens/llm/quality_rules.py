@@ -91,7 +91,7 @@ class LineField:
         zero, one, came = 0.0, 0.0, []
         for place, score in enumerate((features @ self.weights).tolist()):
             if place:
-                from_zero, from_one = one + s10 <= zero + s00, one + s11 > zero + s01
+                from_zero, from_one = one + s10 < zero + s00, one + s11 >= zero + s01
                 zero, one = (zero + s00 if from_zero else one + s10), (one + s11 if from_one else zero + s01)
                 came.append((0 if from_zero else 1, 1 if from_one else 0))
             one += score
