@@ -76,3 +76,20 @@ def test_auc_equals_spark_evaluator(spark, sf001):
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
     theirs = evaluator.evaluate(scored.select(F.col("label").cast("double").alias("label"), "score"))
     assert ours == pytest.approx(theirs, rel=1e-9)
+
+
+def test_roc_of_an_empty_and_of_a_one_class_table(spark):
+    empty = spark.createDataFrame([], "label int, score double, model string")
+    assert [tuple(r) for r in E.roc_curve(empty).collect()] == [(float("inf"), None, None)]
+    assert E.roc_auc(empty).first().auc is None and E.approx_roc_auc(empty).first().approx_auc is None
+    assert E.roc_auc(empty, by=["model"]).collect() == []
+    positive = spark.createDataFrame([(1, 0.5), (1, 0.2)], "label int, score double")
+    assert [tuple(r) for r in E.roc_curve(positive).orderBy("tpr").collect()] == [(float("inf"), None, 0.0), (0.5, None, 0.5), (0.2, None, 1.0)]
+
+
+def test_groups_are_ranked_on_their_own(spark):
+    rows = [("a", y, s) for y, s in ((1, 0.9), (0, 0.8), (1, 0.8), (0, 0.1))] + [("b", y, s) for y, s in ((0, 0.95), (1, 0.85), (1, 0.3), (0, 0.2), (0, 0.2))]
+    scored = spark.createDataFrame(rows, "model string, label int, score double")
+    assert {r.model: r.auc for r in E.roc_auc(scored, by=["model"]).collect()} == {"a": 3.5 / 4, "b": 4 / 6}
+    both = {tuple(r) for r in E.roc_curve(scored, by=["model"]).collect()}
+    assert both == {(m, *r) for m in "ab" for r in E.roc_curve(scored.where(scored.model == m)).collect()}

@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from toxlens.operators import features as FE
 from toxlens.operators import models as M
@@ -125,11 +126,34 @@ def test_idf_from_counts_equals_fitted_idf(spark, docs):
         assert list(a.features.indices) == list(b.features.indices)
 
 
-def test_naive_bayes_refuses_a_missing_label(spark, docs):
+def test_naive_bayes_gives_a_missing_label_its_rows(spark, docs):
     cv = FE.count_vectorizer(["bad", "good"])
-    only_negative = docs.where("label = 0")
-    train = cv.transform(S.with_class_weights(only_negative, S.label_weights(only_negative))).withColumnRenamed(
-        "raw_features", "features"
-    )
-    with pytest.raises(ValueError, match="missing"):
-        M.fit_naive_bayes(train)
+    only_negative = docs.where("label = 0").withColumn("class_weight", F.lit(0.5))
+    train = cv.transform(only_negative).withColumnRenamed("raw_features", "features")
+    model = M.fit_naive_bayes(train)
+    # Three documents of weight 0.5 hold "bad" once and "good" four times.
+    assert model.pi.toArray() == pytest.approx([math.log(2.5 / 3.5), math.log(1 / 3.5)])
+    assert model.theta.toArray()[0] == pytest.approx([math.log(1.5 / 4.5), math.log(3 / 4.5)])
+    assert model.theta.toArray()[1] == pytest.approx([math.log(1 / 2)] * 2)
+    assert {r.label for r in M.naive_bayes_summary(spark, model).collect()} == {0, 1}
+    assert M.naive_bayes_parameters(spark, model, ["bad", "good"]).count() == 4
+
+
+def test_logistic_summary_and_top_terms(spark, docs):
+    cv = FE.count_vectorizer(["bad", "good"])
+    train = cv.transform(docs.withColumn("class_weight", F.lit(1.0))).withColumnRenamed("raw_features", "features")
+    model = M.fit_logistic(train)
+    rows = {(r.metric, r.step): r.value for r in M.logistic_summary(spark, model).collect()}
+    assert rows["n_features", None] == 2 and rows["intercept", None] == pytest.approx(model.intercept)
+    history = [v for (metric, _), v in sorted(rows.items(), key=lambda r: r[0][1] or 0) if metric == "objective"]
+    assert history == sorted(history, reverse=True) and rows["history_length", None] == rows["iterations", None] + 1
+    # The one positive document holds "bad" twice, more than any other.
+    assert rows["training_auc", None] == 1.0
+    top = M.top_coefficients(M.logistic_coefficients(spark, model, ["bad", "good"]), 1).collect()
+    assert [(r["rank"], r.term) for r in top] == [(1, "bad")]
+
+
+def test_margin_is_the_dot_product(spark, docs):
+    vectors = FE.count_vectorizer(["bad", "good"]).transform(docs).withColumnRenamed("raw_features", "features")
+    got = {r.row_no: (r.margin, r.prediction) for r in M.score_with_coefficients(vectors, [1.5, -1.0], 0.25).collect()}
+    assert got == {1: (3.25, 1), 2: (-0.75, 0), 3: (-1.75, 0), 4: (0.75, 1)}

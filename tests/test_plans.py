@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from toxlens.operators import corpus as C
 from toxlens.operators import features as FE
 from toxlens.plans import inference
@@ -35,19 +37,22 @@ def test_vocabulary_is_one_aggregation_by_term(spark, sf0001):
 
 
 def test_pruned_scan(spark, sf0001):
-    df = tables.read_corpus(spark, sf0001).select("row_no", "class")
+    df = tables.read_corpus(spark, sf0001, "class")
     plan = physical(df)
     assert "ReadSchema: struct<row_no:bigint,class:int>" in plan
 
 
-def test_split_windows_are_partitioned(spark, sf0001):
+def test_split_is_one_comparison_per_row(spark, sf0001):
     from toxlens.operators import sampling as S
 
-    docs = get_flow(spark, sf0001).documents()
-    plan = physical(S.with_training_flag(docs))
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows
-    assert all("windowspecdefinition(label" in w for w in windows)
+    plan = physical(S.with_training_flag(get_flow(spark, sf0001).documents()))
+    assert "Exchange" not in plan and "Window" not in plan and "Join" not in plan
+
+
+def test_time_filter_reaches_the_posts_scan(spark, sf0001):
+    since = dt.datetime(2026, 10, 30, tzinfo=dt.timezone.utc)
+    plan = physical(tables.read_posts(spark, sf0001, since=since))
+    assert "GreaterThanOrEqual(posted_at" in plan
 
 
 def test_vocabulary_top_k_is_bounded(spark, sf0001):

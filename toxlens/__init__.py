@@ -4,4 +4,4 @@ regression and naive Bayes, evaluate them, and score new posts in batch or as a
 stream. Every step is a DataFrame operation that runs on Spark.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxlens.operators.ordered import running_totals
+from toxlens.operators.ordered import running_totals, with_range
 
 
 def _ratio(num: F.Column, den: F.Column) -> F.Column:
@@ -105,36 +105,38 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
     )
 
 
-def score_groups(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """``score, pos, neg``: one row per distinct score (map-side combined, so
+def score_groups(scored: DataFrame, label: str = "label", score: str = "score", by: list[str] | None = None) -> DataFrame:
+    """``*by, score, pos, neg``: one row per distinct score (map-side combined, so
     a score shared by a third of all rows is one row after the partial step)."""
-    return scored.groupBy(F.col(score).alias("score")).agg(
+    return scored.groupBy(*(by or []), F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
 
 
-def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", drop_intermediate: bool = True) -> DataFrame:
-    """``threshold, fpr, tpr`` at each distinct score, highest first, after a
+def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", by: list[str] | None = None, drop_intermediate: bool = True) -> DataFrame:
+    """``*by, threshold, fpr, tpr`` at each distinct score, highest first, after a
     leading (+inf, 0, 0). An inner point whose FP and TP steps in equal its
-    steps out is dropped when ``drop_intermediate``."""
-    g = score_groups(scored, label, score)
-    totals = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    n_pos, n_neg = (totals["P"] or 0), (totals["N"] or 0)
-    r = running_totals(g, "score", ["pos", "neg"], descending=True, with_next=True)
+    steps out is dropped when ``drop_intermediate``. A rate is null when its
+    class is missing. The scores are counted once and stored for both passes."""
+    by = by or []
+    g = score_groups(scored, label, score, by).checkpoint()
+    sums = F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N")
+    totals = g.groupBy(*by).agg(*sums)
+    r = running_totals(g, "score", ["pos", "neg"], descending=True, with_next=True, by=by)
     first = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     last = F.col("next_pos").isNull()
     same_step = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     if drop_intermediate:
         r = r.where(first | last | ~same_step)
-
-    def rate(c: str, total: int) -> F.Column:
-        return F.col(c).cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
-
-    pts = r.select(F.col("score").alias("threshold"), rate("cum_neg", n_neg).alias("fpr"), rate("cum_pos", n_pos).alias("tpr"))
-    start = scored.sparkSession.createDataFrame(
-        [(float("inf"), 0.0 if n_neg else None, 0.0 if n_pos else None)], "threshold double, fpr double, tpr double"
-    )
-    return start.unionByName(pts)
+    if by:
+        r = r.join(F.broadcast(totals), by)
+    else:
+        one = totals.first()
+        r = r.withColumns({"P": F.lit(one["P"]), "N": F.lit(one["N"])})
+    rate = lambda c, total: F.try_divide(F.col(c).cast("double"), F.col(total).cast("double"))
+    zero = lambda total: F.when(F.col(total) > 0, F.lit(0.0))
+    start = totals.select(*by, F.lit(float("inf")).alias("threshold"), zero("N").alias("fpr"), zero("P").alias("tpr"))
+    return start.unionByName(r.select(*by, F.col("score").alias("threshold"), rate("cum_neg", "N").alias("fpr"), rate("cum_pos", "P").alias("tpr")))
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: list[str] | None = None) -> DataFrame:
@@ -142,37 +144,18 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: l
 
     ``Σ_s neg_s · (positives above s + pos_s / 2) / (P · N)`` over distinct
     scores, with the running count of positives taken in ranges (see
-    :func:`running_totals`). Null when either class is missing.
+    :func:`running_totals`), for every group of ``by`` in the same pass. Null
+    when either class is missing.
     """
-    if by:
-        return _roc_auc_by(scored, label, score, by)
-    g = score_groups(scored, label, score)
-    r = running_totals(g, "score", ["pos"], descending=True)
-    pairs = r.agg(
+    by = by or []
+    g = score_groups(scored, label, score, by).checkpoint()
+    r = running_totals(g, "score", ["pos"], descending=True, by=by)
+    pairs = r.groupBy(*by).agg(
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)).alias("__pairs"),
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    return pairs.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__pairs") / (F.col("P").cast("double") * F.col("N"))).alias("auc")
-    )
-
-
-def _roc_auc_by(scored: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:
-    """AUC per group (models are few): each group is ranked on its own, so the
-    exact score order is kept even for probabilities that saturate at 0 or 1."""
-    groups = [tuple(r) for r in scored.select(*by).distinct().collect()]
-    out = None
-    for values in groups:
-        cond = F.lit(True)
-        for c, v in zip(by, values):
-            cond = cond & (F.col(c) == F.lit(v))
-        one = roc_auc(scored.where(cond), label, score).select(*[F.lit(v).alias(c) for c, v in zip(by, values)], "auc")
-        out = one if out is None else out.unionByName(one)
-    if out is None:
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in scored.select(*by).schema.fields)
-        return scored.sparkSession.createDataFrame([], f"{schema}, auc double")
-    return out
+    return pairs.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__pairs") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
 
 
 def approx_roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 10000) -> DataFrame:
@@ -182,14 +165,12 @@ def approx_roc_auc(scored: DataFrame, label: str = "label", score: str = "score"
     ``1/bins`` of the rows; pairs inside one bin earn half credit. Only the
     per-bin counts (at most ``bins`` rows) are ranked.
     """
-    from pyspark.ml.feature import Bucketizer
     from pyspark.sql.window import Window
 
     s = scored.select(F.col(label).alias("label"), F.col(score).cast("double").alias("score"))
     qs = [i / bins for i in range(1, bins)]
     edges = s.agg(F.percentile_approx("score", qs, max(10000, 4 * bins)).alias("q")).first()["q"] or []
-    splits = [-float("inf")] + sorted({float(e) for e in edges if e is not None and abs(e) != float("inf")}) + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(s)
+    binned = with_range(s, edges, "score", "bin")
     g = binned.groupBy("bin").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     w = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
     r = g.withColumn("above", F.coalesce(F.sum("pos").over(w), F.lit(0)))

@@ -8,9 +8,12 @@ from pyspark.ml.classification import (
     NaiveBayes,
     NaiveBayesModel,
 )
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 POSITIVE_NAME = "HATE SPEECH"
 NEGATIVE_NAME = "NOT HATE SPEECH"
@@ -83,14 +86,19 @@ def fit_naive_bayes(
     """Weighted multinomial naive Bayes on non-negative (TF-IDF) features:
     one distributed aggregation of per-class feature sums.
 
-    Spark fits one class per label present, so a label missing from the
-    training rows would leave a one-class model that names the wrong label;
-    that case is refused (one small distinct-label aggregation checks it).
+    Spark fits one class per label present. A label missing from the training
+    rows joins as one row without words and next to no weight, so its feature
+    sums are 0 and its prior is that of no documents.
     """
     present = {r[0] for r in train.select(label).distinct().collect()}
-    missing = sorted(set(labels) - present)
-    if missing:
-        raise ValueError(f"naive Bayes needs every label in the training rows; missing: {missing}")
+    if missing := sorted(set(labels) - present):
+        size = train.schema[features].metadata.get("ml_attr", {}).get("num_attrs")
+        if size is None:
+            first = train.select(features).first()
+            size = first[0].size if first else 1
+        empty = [(int(v), 1e-300, Vectors.sparse(size, {})) for v in missing]
+        rows = train.sparkSession.createDataFrame(empty, StructType([StructField(label, IntegerType()), StructField(weight, DoubleType()), StructField(features, VectorUDT())]))
+        train = train.select(F.col(label).cast("int").alias(label), F.col(weight).cast("double").alias(weight), features).unionByName(rows)
     nb = NaiveBayes(featuresCol=features, labelCol=label, weightCol=weight, smoothing=smoothing, modelType="multinomial")
     return nb.fit(train)
 
@@ -166,26 +174,13 @@ def label_predictions(prediction: str = "prediction", probability: str = "probab
     ]
 
 
-def score_with_coefficients(
-    docs_long: DataFrame,
-    coefficients: DataFrame,
-    intercept: float | F.Column,
-    key: str = "row_no",
-) -> DataFrame:
-    """Logistic scoring from a long-form feature table and a coefficient table.
+def score_with_coefficients(docs: DataFrame, coefficients: list[float], intercept: float, key: str = "row_no", features: str = "features") -> DataFrame:
+    """Logistic scores of feature vectors: ``key, margin, probability, prediction``.
 
-    ``docs_long`` has ``key, idx, value`` (null idx for a zero vector) and
-    ``coefficients`` has ``idx, coefficient``, one row per vocabulary entry,
-    so it is broadcast. The margin is a per-document sum.
+    The margin is the intercept plus the dot product, taken inside each row.
     """
-    b0 = intercept if isinstance(intercept, F.Column) else F.lit(float(intercept))
-    joined = docs_long.join(F.broadcast(coefficients), "idx", "left")
-    margin = joined.groupBy(key).agg(F.sum(F.coalesce(F.col("value") * F.col("coefficient"), F.lit(0.0))).alias("__m"))
-    m = F.col("__m") + b0
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-    return margin.select(
-        key,
-        m.alias("margin"),
-        p.alias("probability"),
-        (p > F.lit(0.5)).cast("int").alias("prediction"),
-    )
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense(coefficients), inputCol=features, outputCol="__weighted").transform(docs)
+    m = F.aggregate(F.unwrap_udt("__weighted").getField("values"), F.lit(0.0), lambda total, x: total + x) + F.lit(float(intercept))
+    scored = weighted.select(key, m.alias("margin"))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+    return scored.select(key, "margin", p.alias("probability"), (p > F.lit(0.5)).cast("int").alias("prediction"))

@@ -287,8 +287,13 @@ def class_top_terms(words: DataFrame, label: str = "label", col: str = "words",
     )
     phrases = class_collocations(words, label, col, threshold, unigrams=uni)
     phrase_terms = phrases.select(label, F.concat_ws(" ", "w1", "w2").alias("term"), "n")
-    taken = phrases.select(label, F.explode(F.array("w1", "w2")).alias("term"), "n").groupBy(label, "term").agg(
-        F.sum("n").alias("taken")
+    # A folded plural is counted under its singular, so phrases with it are taken off there.
+    singular = folds.select(label, F.col("plural").alias("word"), F.col("term").alias("singular"))
+    taken = (
+        phrases.select(label, F.explode(F.array("w1", "w2")).alias("word"), "n")
+        .join(singular, [label, "word"], "left")
+        .groupBy(label, F.coalesce("singular", "word").alias("term"))
+        .agg(F.sum("n").alias("taken"))
     )
     words_left = folded.join(taken, [label, "term"], "left").select(
         label, "term", (F.col("n") - F.coalesce(F.col("taken"), F.lit(0))).alias("n")

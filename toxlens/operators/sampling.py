@@ -44,40 +44,26 @@ def with_training_flag(
 
     Within each label, documents are ordered by the hex MD5 of
     ``"<seed>:<key>"`` and then by key, and the first ``floor(fraction * n)``
-    are chosen. The order is never sorted globally: documents are counted per
-    (label, hash prefix) — at most ``16**prefix_len`` buckets per label — and
-    a running sum over that small table finds, per label, the boundary
-    bucket and how many of its rows are needed (one row per label reaches the
-    driver). Rows in earlier buckets are chosen by a plain comparison; only
-    the rows of the boundary buckets are ranked with a window. Hashes are
-    uniform, so no bucket is hot whatever the keys.
+    are chosen. The order is never sorted: documents are counted per (label,
+    hash prefix), at most ``16**prefix_len`` counts per label, to find the
+    prefix in which the sample ends, and the rows of that prefix to find the
+    last one chosen. These passes read the key and label only. Every document
+    is then marked by comparing it with the last one chosen of its label.
     """
-    d = docs.withColumn("__h", _hash_key(key, seed)).withColumn("__p", F.substring("__h", 1, prefix_len))
-    counts = d.groupBy(label, "__p").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(label).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(label)
-    c = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).withColumn(
-        "__k", F.floor(F.sum("__n").over(whole) * F.lit(fraction))
+    h = _hash_key(key, seed)
+    keys = docs.select(F.col(label).alias("label"), F.col(key).alias("key"), h.alias("h"), F.substring(h, 1, prefix_len).alias("p"))
+    before = Window.partitionBy("label").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keys.groupBy("label", "p").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(
+        "label", "p", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.floor(F.sum("n").over(Window.partitionBy("label")) * F.lit(fraction)).alias("k")
     )
-    edges = (
-        c.where((F.col("__before") < F.col("__k")) & (F.col("__before") + F.col("__n") >= F.col("__k")))
-        .select(label, "__p", (F.col("__k") - F.col("__before")).alias("__need"))
-        .collect()
-    )
-    if not edges:
-        return d.withColumn("is_train", F.lit(False)).drop("__h", "__p")
-    is_edge = F.lit(False)
-    below = F.lit(False)
-    need = F.lit(None).cast("long")
-    for e in edges:
-        mine = F.col(label) == F.lit(e[label])
-        is_edge = is_edge | (mine & (F.col("__p") == F.lit(e["__p"])))
-        below = below | (mine & (F.col("__p") < F.lit(e["__p"])))
-        need = F.when(mine, F.lit(e["__need"])).otherwise(need)
-    rank = Window.partitionBy(label).orderBy("__h", key)
-    edge_rows = d.where(is_edge).withColumn("is_train", F.row_number().over(rank) <= need)
-    other_rows = d.where(~is_edge).withColumn("is_train", below)
-    return edge_rows.unionByName(other_rows).drop("__h", "__p")
+    ends = counts.where("before < k and before + n >= k").select("label", "p", (F.col("k") - F.col("before")).alias("need"))  # a row per label
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("h", "key"))
+    last = keys.join(F.broadcast(ends), ["label", "p"]).withColumn("rank", rank).where("rank = need").collect()
+    chosen = F.lit(False)
+    for e in last:
+        chosen = chosen | ((F.col(label) == e["label"]) & ((h < e["h"]) | ((h == e["h"]) & (F.col(key) <= e["key"]))))
+    return docs.withColumn("is_train", F.coalesce(chosen, F.lit(False)))
 
 
 def bernoulli_flag(docs: DataFrame, label: str = "label", fraction: float = 0.8, seed: int = 42) -> DataFrame:

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxlens.operators import features as FE
 from toxlens.operators import metrics as E
 from toxlens.operators import models as M
 from toxlens.operators import profile as P
@@ -63,11 +62,7 @@ def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     nb = flow.naive_bayes()
     theta = nb.theta.toArray()
     pi = nb.pi.toArray()
-    coef = spark.createDataFrame(
-        [(i, float(theta[1, i] - theta[0, i])) for i in range(theta.shape[1])], "idx int, coefficient double"
-    )
-    long = FE.vector_entries(flow.test(), "features", ["row_no"])
-    return M.score_with_coefficients(long, coef, float(pi[1] - pi[0]))
+    return M.score_with_coefficients(flow.test(), (theta[1] - theta[0]).tolist(), float(pi[1] - pi[0]))
 
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +124,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     result = parquet_sink(E.compare_models(scored), f"{out}/comparison")
     csv_sink(result, f"{out}/model_comparison", single_file=True)
     parquet_sink(E.confusion_matrix(scored, by=["model"]), f"{out}/confusion", partition_by=["model"])
-    curves = None
-    for name in (NB_NAME, LR_NAME):
-        curve = E.roc_curve(scored.where(F.col("model") == name)).withColumn("model", F.lit(name))
-        curves = curve if curves is None else curves.unionByName(curve)
-    parquet_sink(curves, f"{out}/roc", partition_by=["model"])
+    parquet_sink(E.roc_curve(scored, by=["model"]), f"{out}/roc", partition_by=["model"])
     best = E.best_model(result).first()
     if best is not None:
         log.info("best model by rounded f1: %s (%s)", best["model"], best["f1"])

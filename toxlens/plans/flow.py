@@ -1,12 +1,11 @@
 """The training flow, stage by stage, with every stage stored before the next.
 
 ``CorpusFlow`` runs preprocessing, the vocabulary / IDF / class-weight fit, the
-train/test split and both classifiers for one labelled corpus. Each stage is
-written under ``<checkpoint>/toxlens/flows/<key>`` (Parquet tables and saved
-ML models) and later stages read the stored result, so lineage stays short, a
-lost executor costs at most one stage, and later jobs (evaluation, scoring new
-posts) load the saved models instead of refitting. The key covers the input
-path and every parameter, so a changed parameter gets its own folder.
+train/test split and both classifiers for one labelled corpus. Stages are kept
+as long as the input files are the same, so lineage stays short and later jobs
+read what earlier ones stored. Models that score new text are published under
+a path of their own: jobs of any later application load the one trained last,
+also after the corpus has changed.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxlens.functions import text as T
 from toxlens.operators import corpus as C
 from toxlens.operators import features as FE
 from toxlens.operators import models as M
@@ -26,7 +26,7 @@ from toxlens.operators import sampling as S
 from toxlens.operators.stages import scoring_chain
 from toxlens.sources import tables
 from toxlens.sources.files import parquet_sink
-from toxlens.sources.storage import input_key, read_parquet_if_present, store_path
+from toxlens.sources.storage import input_key, input_state, mark_complete, new_version, newest_version, store_path
 
 CorpusReader = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,7 @@ SOURCES: dict[str, CorpusReader] = {
     "tweet_corpus": lambda spark, d: tables.read_corpus(spark, d),
     "documents": lambda spark, d: tables.documents_as_corpus(spark, d),
 }
+SOURCE_TABLES = {"tweet_corpus": ["tweet_corpus"], "documents": ["documents", "labels"]}
 
 
 @dataclass
@@ -59,41 +60,51 @@ class CorpusFlow:
     source: str = "tweet_corpus"
     params: FlowParams = field(default_factory=FlowParams)
 
+    state: str = ""
+
     def __post_init__(self) -> None:
-        key = input_key(self.data_dir.rstrip("/"), self.source, self.params)
-        self.root = store_path(self.spark, "flows", key)
+        inputs = self.data_dir.rstrip("/"), self.source, self.params
+        self.root = store_path(self.spark, "flows", input_key(*inputs, self.state))
+        self.models = store_path(self.spark, "models", input_key(*inputs))
         self._memo: dict[str, object] = {}
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A table derived from this flow's inputs and models, stored once
-        under the flow's folder and read back by every later job."""
-        return self._table(name, build)
+        self._paths: dict[str, str] = {}
+        self._stale: set[str] = set()
+
+    def renew(self, *names: str) -> None:
+        """Build these tables or models anew when they are next used."""
+        self._stale.update(names)
+        for name in (*names, "terms", "label_counts", "weights", "flagged", "logistic_fit"):
+            self._memo.pop(name, None)
+
+    def saved_path(self, name: str) -> str:
+        """Where the version of a table or model lies that this flow uses."""
+        return self._paths[name]
+
+    def _version(self, name: str, save: Callable[[str], None]) -> str:
+        """The newest stored version of ``name``; saved first when there is none or it was renewed."""
+        path = None if name in self._stale else newest_version(self.spark, f"{self.root}/{name}")
+        if path is None:
+            path = new_version(f"{self.root}/{name}")
+            save(path)
+            self._stale.discard(name)
+        self._paths[name] = path
+        return path
 
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
-            path = self._path(name)
-            df = read_parquet_if_present(self.spark, path)
-            if df is None:
-                df = parquet_sink(build(), path)
-            self._memo[name] = df
+            path = self._version(name, lambda path: parquet_sink(build(), path))
+            self._memo[name] = self.spark.read.parquet(path)
         return self._memo[name]
 
-    def _model(self, name: str, loader, build: Callable[[], object], reload: bool = False):
-        """A saved model: loaded when a previous job stored it, else fitted and
-        saved (and, with ``reload``, used as loaded back from storage)."""
+    def _save(self, model, path: str) -> None:
+        model.write().save(f"{path}/model")
+        mark_complete(self.spark, path)
+
+    def _model(self, name: str, loader, build: Callable[[], object]):
+        """A saved model, used as loaded back from storage; fitted when none is stored for this input."""
         if name not in self._memo:
-            path = self._path(name)
-            try:
-                model = loader.load(path)
-            except Exception:
-                model = build()
-                model.write().overwrite().save(path)
-                if reload:
-                    model = loader.load(path)
-            self._memo[name] = model
+            path = self._version(name, lambda path: self._save(build(), path))
+            self._memo[name] = loader.load(f"{path}/model")
         return self._memo[name]
 
     # -- stage 1: cleaned corpus -------------------------------------------
@@ -111,27 +122,18 @@ class CorpusFlow:
 
     # -- stage 2: split -----------------------------------------------------
     def flagged(self) -> DataFrame:
-        """Labelled documents with ``is_train`` from the exact stratified sample (stored)."""
-        p = self.params
-        return self._table(
-            "flagged", lambda: S.with_training_flag(self.documents(), fraction=p.fraction, seed=p.seed)
-        )
+        """Labelled documents with ``is_train`` from the exact stratified sample: one comparison per row."""
+        if "flagged" not in self._memo:
+            self._memo["flagged"] = S.with_training_flag(self.documents(), fraction=self.params.fraction, seed=self.params.seed)
+        return self._memo["flagged"]
 
     def train_documents(self) -> DataFrame:
         return self.flagged().where("is_train").drop("is_train")
 
     def test_documents(self) -> DataFrame:
-        """EXCEPT DISTINCT of the documents against train on (clean_text, label),
-        carrying the tokens of each group's smallest row number."""
-        def build() -> DataFrame:
-            g = self.flagged().groupBy("clean_text", "label").agg(
-                F.min("row_no").alias("row_no"),
-                F.min_by("filtered_tokens", "row_no").alias("filtered_tokens"),
-                F.bool_or("is_train").alias("__any_train"),
-            )
-            return g.where(~F.col("__any_train")).select("row_no", "clean_text", "filtered_tokens", "label")
-
-        return self._table("test_documents", build)
+        """Documents absent from training by (clean_text, label). Their tokens follow from the cleaned text."""
+        tokens = T.remove_stop_words(T.tokenize("clean_text")).alias("filtered_tokens")
+        return S.holdout_except(self.flagged()).select("row_no", "clean_text", tokens, "label")
 
     def fit_documents(self) -> DataFrame:
         return self.documents() if self.params.fit_on == "all" else self.train_documents()
@@ -179,57 +181,61 @@ class CorpusFlow:
     def _featurize(self, docs: DataFrame) -> DataFrame:
         with_w = S.with_class_weights(docs, self.weights())
         out = self.feature_model().transform(with_w)
-        return out.select("row_no", "label", "class_weight", "clean_text", "features")
+        return out.select("row_no", "label", "class_weight", "features")
 
     def train(self) -> DataFrame:
-        """Training TF-IDF set (stored): row_no, label, class_weight, clean_text, features."""
+        """Training TF-IDF set (stored): row_no, label, class_weight, features."""
         return self._table("train", lambda: self._featurize(self.train_documents()))
 
     def test(self) -> DataFrame:
         return self._table("test", lambda: self._featurize(self.test_documents()))
 
     # -- stage 4: classifiers -----------------------------------------------
-    def naive_bayes(self) -> NaiveBayesModel:
-        return self._model(
-            "naive_bayes", NaiveBayesModel, lambda: M.fit_naive_bayes(self.train(), smoothing=self.params.smoothing)
-        )
+    def naive_bayes(self, fitted: NaiveBayesModel | None = None) -> NaiveBayesModel:
+        """The saved naive Bayes model; ``fitted``, or a new fit, is saved when there is none."""
+        return self._model("naive_bayes", NaiveBayesModel, lambda: fitted or M.fit_naive_bayes(self.train(), smoothing=self.params.smoothing))
 
     def fresh_logistic(self) -> LogisticRegressionModel:
-        """Fit (or reuse this process's fit of) the logistic model, keeping its training summary."""
+        """This process's own fit, with its training summary; it is saved for later jobs."""
         if "logistic_fit" not in self._memo:
             p = self.params
             model = M.fit_logistic(self.train(), reg=p.reg, max_iter=p.max_iter, tol=p.tol)
-            model.write().overwrite().save(self._path("logistic"))
+            self.renew("logistic")
             self._memo["logistic_fit"] = model
-            self._memo["logistic"] = LogisticRegressionModel.load(self._path("logistic"))
+            self._model("logistic", LogisticRegressionModel, lambda: model)
         return self._memo["logistic_fit"]
 
     def logistic(self) -> LogisticRegressionModel:
-        if "logistic" not in self._memo:
-            try:
-                self._memo["logistic"] = LogisticRegressionModel.load(self._path("logistic"))
-            except Exception:
-                self.fresh_logistic()
-        return self._memo["logistic"]
+        return self._model("logistic", LogisticRegressionModel, self.fresh_logistic)
 
-    def chain(self, classifier: str, text: str = "text") -> PipelineModel:
-        """Saved model from raw ``text`` to prediction (cleaning, features, classifier)."""
-        name = f"chain_{classifier}_{text}"
+    # -- scoring new text -----------------------------------------------------
+    def fitted_chain(self, classifier: str, text: str = "text") -> PipelineModel:
+        """Model from raw ``text`` to prediction, from this flow's features and classifier."""
+        return scoring_chain(text, self.feature_model(), self.naive_bayes() if classifier == "naive_bayes" else self.logistic())
 
-        def build() -> PipelineModel:
-            clf = self.naive_bayes() if classifier == "naive_bayes" else self.logistic()
-            return scoring_chain(text, self.feature_model(), clf)
+    def publish(self, classifier: str) -> str:
+        """Save the chain of ``classifier`` as the one that scores new text from now on."""
+        path = new_version(f"{self.models}/{classifier}")
+        self._save(self.fitted_chain(classifier), path)
+        return path
+
+    def published(self, classifier: str) -> str:
+        """Where the chain trained last is stored; trained now only when there is none."""
+        return newest_version(self.spark, f"{self.models}/{classifier}") or self.publish(classifier)
 
-        return self._model(name, PipelineModel, build, reload=True)
+    def chain(self, classifier: str) -> PipelineModel:
+        """The published model from raw ``text`` to prediction."""
+        return PipelineModel.load(f"{self.published(classifier)}/model")
 
 
 _FLOWS: dict[tuple, CorpusFlow] = {}
 
 
 def get_flow(spark: SparkSession, data_dir: str, source: str = "tweet_corpus", params: FlowParams | None = None) -> CorpusFlow:
-    """The flow for one input folder and parameter set, shared within a process."""
+    """The flow for one input folder, as its files are now, and one parameter set; shared within a process."""
     params = params or FlowParams()
-    key = (id(spark), data_dir.rstrip("/"), source, repr(params), spark.sparkContext.getCheckpointDir())
+    state = input_state(spark, *(tables.table_path(data_dir, t) for t in SOURCE_TABLES[source]))
+    key = (id(spark), data_dir.rstrip("/"), source, repr(params), spark.sparkContext.getCheckpointDir(), state)
     if key not in _FLOWS:
-        _FLOWS[key] = CorpusFlow(spark, data_dir, source, params)
+        _FLOWS[key] = CorpusFlow(spark, data_dir, source, params, state)
     return _FLOWS[key]

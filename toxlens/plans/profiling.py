@@ -13,7 +13,7 @@ APPROX_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = tables.read_corpus(spark, data_dir)
+    c = tables.read_corpus(spark, data_dir, "tweet")
     return c.select("row_no", T.char_length("tweet").alias("n_chars"), T.word_count("tweet").alias("n_words"))
 
 
@@ -26,7 +26,7 @@ def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics), so it is computed once and checkpointed to the shared
     checkpoint folder instead of re-running the regular expressions per use.
     """
-    c = tables.read_corpus(spark, data_dir)
+    c = tables.read_corpus(spark, data_dir, "class", "tweet")
     words = P.profile_words("tweet")
     rows = c.select(
         "row_no", "class", T.binarize_label("class").alias("label"),
@@ -53,7 +53,7 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per class with its name, binary label and share."""
-    c = tables.read_corpus(spark, data_dir).select("class")
+    c = tables.read_corpus(spark, data_dir, "class")
     return P.class_distribution(c, tables.read_class_names(spark, data_dir))
 
 
@@ -81,7 +81,7 @@ def char_length_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every profiling-cleaner word, stop words included."""
-    c = tables.read_corpus(spark, data_dir)
+    c = tables.read_corpus(spark, data_dir, "tweet")
     return P.term_frequencies(c.select(P.profile_words("tweet").alias("words")))
 
 
@@ -106,7 +106,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20, tracked: i
     ``tracked`` items and the sketches merge, so memory is bounded whatever
     the corpus size; the count error is a small multiple of ``T / tracked``.
     """
-    c = tables.read_corpus(spark, data_dir)
+    c = tables.read_corpus(spark, data_dir, "tweet")
     words = T.non_empty_tokens(T.remove_stop_words(T.tokenize(T.clean_text("tweet"))))
     top = c.select(F.explode(words).alias("term")).agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
     items = top.select(F.inline("top")).select(F.col("item").alias("term"), F.col("count").alias("approx_n"))
@@ -124,7 +124,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Distinct cleaned texts per binary label from HyperLogLog++ sketches."""
-    c = tables.read_corpus(spark, data_dir).select("class", T.clean_text("tweet").alias("clean_text"))
+    c = tables.read_corpus(spark, data_dir, "class", "tweet").select("class", T.clean_text("tweet").alias("clean_text"))
     c = c.where(F.col("clean_text") != "")
     return c.groupBy(T.binarize_label("class").alias("label")).agg(
         F.approx_count_distinct("clean_text", rsd).cast("double").alias("approx_distinct")

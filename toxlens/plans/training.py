@@ -18,9 +18,12 @@ from toxlens.operators import features as FE
 from toxlens.operators import models as M
 from toxlens.operators import sampling as S
 from toxlens.plans.flow import CorpusFlow, FlowParams, get_flow
+from toxlens.sources.storage import fresh_path
 
 log = logging.getLogger(__name__)
 
+TRAINING_TABLES = ["vocabulary", "idf", "feature_model", "train", "test"]
+
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``idx, term, tf, df`` of the model vocabulary."""
@@ -92,6 +95,7 @@ def build_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary, IDF and weights fitted on all labelled documents, then the
     stored train and test sets in long form."""
     flow = get_flow(spark, data_dir)
+    flow.renew(*TRAINING_TABLES)
     _report_split(flow)
     return training_sets_long(flow)
 
@@ -100,6 +104,7 @@ def build_training_sets_fit_on_train(spark: SparkSession, data_dir: str) -> Data
     """As :func:`build_training_sets` with vocabulary, IDF and weights fitted
     on the training documents only (no test leakage)."""
     flow = get_flow(spark, data_dir, params=FlowParams(fit_on="train"))
+    flow.renew(*TRAINING_TABLES)
     _report_split(flow)
     return training_sets_long(flow)
 
@@ -117,7 +122,9 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     coefficient`` with the intercept as idx -1. The saved model is reloaded
     and must score the training set identically."""
     flow = get_flow(spark, data_dir)
+    flow.renew("logistic")
     fitted = flow.fresh_logistic()
+    flow.publish("logistic")
     bad = _mismatches(fitted, flow.logistic(), flow.train())
     if bad:
         raise RuntimeError(f"reloaded logistic model scores {bad} training rows differently")
@@ -127,18 +134,20 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training summary of a freshly fitted logistic model."""
-    return M.logistic_summary(spark, get_flow(spark, data_dir).fresh_logistic())
+    flow = get_flow(spark, data_dir)
+    return M.logistic_summary(spark, flow.fresh_logistic())
 
 
 def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save weighted multinomial naive Bayes; ``label, idx, term,
     log_prior, log_likelihood``. The saved model is reloaded and must score
     the training set identically."""
-    from pyspark.ml.classification import NaiveBayesModel
-
     flow = get_flow(spark, data_dir)
-    model = flow.naive_bayes()
-    bad = _mismatches(model, NaiveBayesModel.load(f"{flow.root}/naive_bayes"), flow.train())
+    flow.renew("naive_bayes")
+    fitted = M.fit_naive_bayes(flow.train(), smoothing=flow.params.smoothing)
+    model = flow.naive_bayes(fitted)
+    flow.publish("naive_bayes")
+    bad = _mismatches(fitted, model, flow.train())
     if bad:
         raise RuntimeError(f"reloaded naive Bayes model scores {bad} training rows differently")
     log.info("naive Bayes shape: %s", M.naive_bayes_summary(spark, model).collect())
@@ -169,12 +178,12 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = get_flow(spark, data_dir)
     flow.stage()
     flow.test()
-    path = f"{flow.root}/round_trip_chain"
-    flow.chain("naive_bayes", text="tweet").write().overwrite().save(path)
+    path = f"{fresh_path(spark, 'round-trip')}/chain"
+    flow.fitted_chain("naive_bayes", text="tweet").write().save(path)
     later = spark.newSession()
     chain = PipelineModel.load(path)
-    raw = later.read.parquet(f"{flow.root}/stage").select("row_no", "tweet")
-    test_ids = later.read.parquet(f"{flow.root}/test").select("row_no")
+    raw = later.read.parquet(flow.saved_path("stage")).select("row_no", "tweet")
+    test_ids = later.read.parquet(flow.saved_path("test")).select("row_no")
     scored = chain.transform(raw.join(test_ids, "row_no", "left_semi"))
     return scored.select(
         "row_no", M.positive_probability().alias("probability"), F.col("prediction").cast("int").alias("prediction")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from toxlens.functions.time import utc_day
 from toxlens.plans.inference import score_posts
-from toxlens.sources.storage import read_parquet_if_present
+from toxlens.sources.storage import mark_complete, read_parquet_if_present
 
 VERDICT_COLUMNS = ["post_id", "account_id", "posted_at", "received_at", "score", "prediction"]
 PARTITION = "posted_day"
@@ -39,6 +39,7 @@ def merge_verdicts(spark: SparkSession, table_path: str, updates: DataFrame, key
         .partitionBy(PARTITION)
         .parquet(table_path)
     )
+    mark_complete(spark, table_path)  # overwriting single partitions leaves no mark
     return spark.read.parquet(table_path).select(*VERDICT_COLUMNS)
 
 

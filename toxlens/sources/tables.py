@@ -6,6 +6,8 @@ by name so the scan reads only what a query uses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,35 +33,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has
-    cores (a file written as a few large row groups), so per-row text work
-    runs in parallel. A large table already has many more scan partitions
-    than cores and is left as it is. Call it on a scan: counting the
-    partitions of a plain scan is planning only."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
+def read_corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The labelled corpus, one row per export line number: ``row_no`` and ``columns``, or all columns.
 
-def dedupe_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key, for tables whose rows equal in the key are full copies.
-
-    ``dropDuplicates`` is a hash aggregate with a map-side partial step, so a
-    line delivered many times is collapsed before the shuffle.
+    Lines delivered again are full copies, so ``distinct`` over the columns read
+    removes them: a hash aggregate that needs no sort and combines before the
+    shuffle.
     """
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
-
+    df = read_table(spark, data_dir, "tweet_corpus")
+    return df.select(*(["row_no", *columns] if columns else CORPUS_COLUMNS)).distinct()
 
-def read_corpus(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    """The labelled corpus, one row per export line number when ``dedupe``."""
-    df = read_table(spark, data_dir, "tweet_corpus").select(*CORPUS_COLUMNS)
-    return dedupe_by_key(df, "row_no") if dedupe else df
 
+def read_posts(spark: SparkSession, data_dir: str, *columns: str, since: dt.datetime | None = None) -> DataFrame:
+    """Incoming posts, one row per post id (replays are copies): ``post_id`` and ``columns``, or all columns.
 
-def read_posts(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    """Incoming posts, one row per post id when ``dedupe`` (replays are copies)."""
-    df = read_table(spark, data_dir, "incoming_posts").select(*POST_COLUMNS)
-    return dedupe_by_key(df, "post_id") if dedupe else df
+    With ``since``, only posts written then or later are read."""
+    df = read_table(spark, data_dir, "incoming_posts")
+    if since is not None:
+        df = df.where(F.col("posted_at") >= F.lit(since))
+    return df.select(*(["post_id", *columns] if columns else POST_COLUMNS)).distinct()
 
 
 def read_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +74,7 @@ def documents_as_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id``; the join is a plain equi-join that Spark may broadcast by its
     own size estimate when ``labels`` is small.
     """
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     cls = (
         F.when(F.col("toxic").isNull(), F.lit(None))

@@ -7,11 +7,15 @@ and returns the job's output table read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from toxlens.functions.time import utc_day
 from toxlens.plans.inference import score_posts
 from toxlens.sources import tables
-from toxlens.sources.storage import fresh_path
+from toxlens.sources.storage import fresh_path, is_folder
 from toxlens.streaming import posts as S
 
 POSTS_FILE = "incoming_posts.parquet"
@@ -19,6 +23,10 @@ VERDICT_COLUMNS = ["post_id", "account_id", "posted_at", "received_at"]
 
 
 def _source(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    """The posts table as a stream: a folder of part files, or one file beside the other tables."""
+    path = tables.table_path(data_dir, "incoming_posts")
+    if is_folder(spark, path):
+        return S.post_stream(spark, path, max_files_per_trigger=max_files)
     return S.post_stream(spark, data_dir, POSTS_FILE, max_files)
 
 
@@ -49,7 +57,7 @@ def stream_hourly_flag_rate(spark: SparkSession, data_dir: str, out_dir: str | N
     stream = _on_time_scored(spark, data_dir, S.watermarked_posts(_source(spark, data_dir, max_files)))
     mark = S.append_to_table(S.hourly_flag_counts(stream), f"{out}/hours", f"{out}/checkpoint")
     emitted = spark.read.parquet(f"{out}/hours")
-    batch = _on_time_scored(spark, data_dir, tables.read_posts(spark, data_dir))
+    batch = lambda since: _on_time_scored(spark, data_dir, tables.read_posts(spark, data_dir, since=since))
     return S.flush_open_hours(spark, emitted, batch, S.hourly_flag_counts, mark)
 
 
@@ -59,7 +67,7 @@ def stream_hot_account_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     stream = _on_time_scored(spark, data_dir, S.watermarked_posts(_source(spark, data_dir, max_files)))
     mark = S.append_to_table(S.hot_account_windows(stream), f"{out}/alerts", f"{out}/checkpoint")
     emitted = spark.read.parquet(f"{out}/alerts")
-    batch = _on_time_scored(spark, data_dir, tables.read_posts(spark, data_dir))
+    batch = lambda since: _on_time_scored(spark, data_dir, tables.read_posts(spark, data_dir, since=since))
     return S.flush_open_hours(spark, emitted, batch, S.hot_account_windows, mark)
 
 
@@ -76,10 +84,7 @@ def stream_account_flag_totals(spark: SparkSession, data_dir: str, out_dir: str
     out = out_dir or fresh_path(spark, "stream_account_flag_totals")
     posts = S.dedupe_posts(_source(spark, data_dir, max_files))
     scored = score_posts(spark, data_dir, posts, keep=["post_id", "account_id", "posted_at"])
-    S.upsert_changes(S.account_flag_totals(scored), f"{out}/accounts", f"{out}/checkpoint")
-    return S.read_latest(
-        spark, f"{out}/accounts", ["account_id"], ["n_posts", "n_flagged", "first_posted_at", "last_posted_at"]
-    )
+    return S.upsert_table(S.account_flag_totals(scored), f"{out}/accounts", f"{out}/checkpoint", key="account_id")
 
 
 def stream_approx_distinct_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -88,3 +93,20 @@ def stream_approx_distinct_accounts(spark: SparkSession, data_dir: str, out_dir:
     agg = S.distinct_accounts_per_day(_source(spark, data_dir, max_files))
     S.upsert_changes(agg, f"{out}/days", f"{out}/checkpoint")
     return S.read_latest(spark, f"{out}/days", ["day"], ["approx_accounts"])
+
+
+def stream_verdict_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Share of flagged posts and mean score per UTC day of writing, to notice
+    when the model drifts away from what is posted.
+
+    Reads the verdict table of :func:`stream_classify_posts` as a stream. A day
+    is emitted once, when no post of up to 48 hours' delay can still arrive.
+    """
+    out = out_dir or fresh_path(spark, "stream_verdict_drift")
+    verdicts = stream_classify_posts(spark, data_dir, f"{out}/classified", max_files)
+    stream = spark.readStream.schema(verdicts.schema).parquet(f"{out}/classified/verdicts")
+    days = S.daily_verdicts(stream.withWatermark("posted_at", "48 hours 5 minutes"))
+    mark = S.append_to_table(days, f"{out}/days", f"{out}/checkpoint")
+    since = lambda start: verdicts if start is None else verdicts.where(F.col("posted_at") >= F.lit(start))
+    final = S.flush_open_hours(spark, spark.read.parquet(f"{out}/days"), since, S.daily_verdicts, mark, span=dt.timedelta(days=1))
+    return final.select(utc_day("window_start").alias("day"), "n_posts", "flag_rate", "mean_score")

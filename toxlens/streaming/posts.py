@@ -7,9 +7,11 @@ post, and writes to an exactly-once sink:
 
 * append-only results go to a Parquet file sink (its commit log makes the
   output exactly-once together with the checkpoint);
-* running totals are written with ``foreachBatch`` as a per-batch changelog
-  partition (``batch_id=N``, overwritten if the batch is re-run), and the
-  current table is the latest row per key (:func:`read_latest`).
+* running totals per day are written with ``foreachBatch`` as a per-batch
+  changelog partition (``batch_id=N``, overwritten if the batch is re-run), and
+  the current table is the latest row per key (:func:`read_latest`);
+* running totals per account, of which there are many, are updated in place
+  (:func:`upsert_table`).
 
 Replayed deliveries are exact copies, so they are dropped by ``post_id`` in
 streaming state. That state holds every post id seen (no lateness bound is
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxlens.functions.time import lag_seconds, utc_day
+from toxlens.sources.storage import file_system, mark_complete, read_parquet_if_present
 from toxlens.sources.tables import POST_SCHEMA
 
 ON_TIME_SECONDS = 2 * 3600
@@ -119,6 +122,14 @@ def hot_account_windows(scored: DataFrame, min_flagged: int = 5) -> DataFrame:
     )
 
 
+def daily_verdicts(scored: DataFrame, longest_delay_seconds: int = 48 * 3600) -> DataFrame:
+    """``window_start, n_posts, flag_rate, mean_score`` per UTC day of writing, without posts delayed for longer."""
+    g = on_time(scored, longest_delay_seconds).groupBy(F.window("posted_at", "1 day").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("prediction") == 1).alias("flagged"), F.avg("score").alias("mean_score")
+    )
+    return g.select(F.col("w.start").alias("window_start"), "n_posts", (F.col("flagged") / F.col("n_posts")).alias("flag_rate"), "mean_score")
+
+
 def late_post_counts(posts: DataFrame, late_seconds: int = ON_TIME_SECONDS) -> DataFrame:
     """``day, n_posts, n_late, max_lag_seconds`` per UTC day of writing."""
     lag = lag_seconds("received_at", "posted_at")
@@ -182,25 +193,55 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
     return latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in columns])
 
 
+def upsert_table(df: DataFrame, out_path: str, checkpoint: str, key: str, buckets: int = 64) -> DataFrame:
+    """Keep an update-mode aggregation as a table with one row per ``key``, and return it.
+
+    The table is split by a hash of the key. A micro-batch rewrites only the
+    buckets of the keys it changed. What it writes is stored first, so a batch
+    that is run again after a failure finishes the same rewrite.
+    """
+    spark, schema = df.sparkSession, df.schema
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{out_path}-staged/{batch_id}"
+        if read_parquet_if_present(spark, staged) is None:
+            changed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+            table = read_parquet_if_present(spark, out_path)
+            rows = changed
+            if table is not None:
+                touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+                rows = table.where(F.col("bucket").isin(touched)).join(changed.select(key), key, "left_anti").unionByName(changed)
+            rows.write.mode("overwrite").parquet(staged)
+            changed.unpersist()
+        rows = spark.read.parquet(staged)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_path)
+        mark_complete(spark, out_path)
+        fs, at = file_system(spark, staged)
+        fs.delete(at, True)
+
+    run_available(df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    table = read_parquet_if_present(spark, out_path)
+    return spark.createDataFrame([], schema) if table is None else table.select(*schema.names)
+
+
 def flush_open_hours(
     spark: SparkSession,
     emitted: DataFrame,
-    batch_input: DataFrame,
+    batch_input: Callable[[dt.datetime | None], DataFrame],
     compute: Callable[[DataFrame], DataFrame],
     watermark: dt.datetime | None = None,
+    span: dt.timedelta = dt.timedelta(hours=1),
 ) -> DataFrame:
-    """Emitted final hours plus the hours still open at the end of a bounded replay.
+    """Emitted final hours (or windows of another ``span``) plus the hours still open at the end of a bounded replay.
 
     An hour is emitted once the watermark reaches its end, so with the
     stream's final ``watermark`` every hour from the one holding it onwards
-    is open; those are computed by ``compute`` over ``batch_input``
-    restricted to them (the filter reaches the Parquet scan). Without a known
-    watermark, every hour after the last emitted one is taken as open.
+    is open; those are computed by ``compute`` over ``batch_input(since)``, the
+    stored input from the first open hour on. Without a known watermark, every
+    hour after the last emitted one is taken as open.
     """
     if watermark is not None:
-        open_from = watermark.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
-        done = emitted.where(F.col("window_start") < F.lit(open_from))
-        return done.unionByName(compute(batch_input.where(F.col("posted_at") >= F.lit(open_from))))
+        since = watermark - (watermark - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) % span
+        return emitted.where(F.col("window_start") < F.lit(since)).unionByName(compute(batch_input(since)))
     last = emitted.agg(F.max("window_start")).first()[0]
-    tail_input = batch_input if last is None else batch_input.where(F.col("posted_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    return emitted.unionByName(compute(tail_input))
+    return emitted.unionByName(compute(batch_input(last and last.astimezone(dt.timezone.utc) + span)))
