@@ -66,6 +66,20 @@ def with_training_flag(
     return docs.withColumn("is_train", F.coalesce(chosen, F.lit(False)))
 
 
+def with_sample_position(docs: DataFrame, label: str = "label", key: str = "row_no", seed: int = 42, prefix_len: int = 5) -> DataFrame:
+    """Add ``position``: the zero-based place of each document within its label, in the order of the sample.
+
+    Rows are ranked within short hash prefixes; the counts of the prefixes before give the rest.
+    """
+    rows = docs.withColumn("__h", _hash_key(key, seed)).withColumn("__p", F.substring("__h", 1, prefix_len))
+    before = Window.partitionBy(label).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(label, "__p").agg(F.count(F.lit(1)).alias("__n"))
+    starts = counts.select(label, "__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    rank = F.row_number().over(Window.partitionBy(label, "__p").orderBy("__h", key))
+    placed = rows.withColumn("__rank", rank).join(starts, [label, "__p"])
+    return placed.select(*docs.columns, (F.col("__start") + F.col("__rank") - 1).alias("position"))
+
+
 def bernoulli_flag(docs: DataFrame, label: str = "label", fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Keep each document independently with probability ``fraction`` (seeded),
     the same fraction for every label; repeatable for the same partitioning."""
