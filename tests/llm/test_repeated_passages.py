@@ -41,9 +41,9 @@ def expected(rows, length):
     return out
 
 
-@pytest.mark.parametrize("wide", [500, 1])
-def test_removal_equals_marking_every_repeated_string(spark, monkeypatch, wide):
-    monkeypatch.setattr(passages, "WIDE", wide)
+@pytest.mark.parametrize("chunk", [300_000, 1000, 1])
+def test_removal_equals_marking_every_repeated_string(spark, monkeypatch, chunk):
+    monkeypatch.setattr(passages, "CHUNK", chunk)
     shared = prose(9, 60)
     rows = odd_documents() + [(100 + i, prose(30 + i, 20) + shared + prose(60 + i, 20)) for i in range(12)]
     got = passages.without_repeated_passages(documents(spark, rows), length=100)

@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxlens.llm.components import stored
-from toxlens.llm.rows import free_name
+from toxlens.operators.components import stored
+from toxlens.llm.rows import free_name, in_parts
 from toxlens.llm.suffixes import repeated_windows
 
-#: Bytes that one suffix array covers, and spans of one key that go to suffix arrays.
-CHUNK, WIDE = 500_000, 500
+#: Bytes of spans with one key that go to a suffix array. An array covers less than twice as many.
+CHUNK = 300_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,13 +50,13 @@ def inner_size(length: int) -> int:
     return size
 
 
-def keyed_spans(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows of ``data`` with one key: first window, window after the last, key, places of the key."""
-    windows = len(data) - length + 1
-    if windows < 1:
-        return tuple(np.zeros((4, 0), np.int64))
+def key_places(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the inner strings of ``data``, and where the least one of each window begins.
+
+    Equal windows have theirs at the same distance, whatever surrounds them.
+    """
     h = rolling_hashes(data, inner_size(length))
-    width = length - inner_size(length) + 1
+    windows, width = len(data) - length + 1, length - inner_size(length) + 1
     # The upper half of the hash decides, then the first place.
     marked = h >> np.uint64(32) << np.uint64(32) | np.arange(len(h), dtype=np.uint64)
     blocks = np.full(-(-len(h) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -65,13 +65,35 @@ def keyed_spans(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[:windows], ahead[width - 1 : width - 1 + windows])
-    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return h, (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def keyed_spans(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of ``data`` with one key: first window, window after the last, key, places of the key."""
+    if len(data) < length:
+        return tuple(np.zeros((4, 0), np.int64))
+    h, place = key_places(data, length)
     moves = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     keys = h[place[moves]]
     new = np.r_[True, keys[1:] != keys[:-1]]
     first = moves[new]
     places = np.diff(np.r_[np.flatnonzero(new), len(moves)])
-    return first, np.r_[first[1:], windows], keys[new].view(np.int64), places
+    return first, np.r_[first[1:], len(place)], keys[new].view(np.int64), places
+
+
+def narrow_pieces(data: bytes, length: int, width: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """``data`` in runs of up to ``width`` windows: first window, the bytes that key it, and its text.
+
+    Windows belong together by their distance to the place of their key, so equal
+    windows fall into pieces with equal keys. The key is what the windows of a
+    whole piece have in common.
+    """
+    _, place = key_places(data, length)
+    cell = (place - np.arange(len(place))) // width
+    cuts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (cell[1:] != cell[:-1])]).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(place)]):
+        start = int(place[a] - cell[a] * width)
+        yield a, data[start : start + length - width + 1], data[a : b + length - 1]
 
 
 def spans_of(docs: DataFrame, length: int) -> DataFrame:
@@ -79,7 +101,7 @@ def spans_of(docs: DataFrame, length: int) -> DataFrame:
     schema = pa.schema([("place", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("key", pa.int64()), ("places", pa.int32()), ("digest", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             columns: list[list] = [[] for _ in schema]
             for place, text in zip(batch["place"].to_pylist(), batch["text"].to_pylist()):
                 data = (text or "").encode()
@@ -156,26 +178,71 @@ def repeated_in_spans(spans: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(sort_all, RANGES)
 
 
-def repeated_in_wide_groups(spans: DataFrame, length: int) -> DataFrame:
-    """The same for keys with more distinct spans than one suffix array should hold.
+def union(ranges: list[dict]) -> list[tuple[int, int]]:
+    """The runs of bytes that ``ranges`` (ascending by start) cover together."""
+    out: list[tuple[int, int]] = []
+    for part in ranges:
+        if out and part["start"] <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], part["stop"])
+        else:
+            out.append((part["start"], part["stop"]))
+    return out
 
-    Here every window gets a key of its own, the digest of its bytes, so equal
-    windows are counted in a spread aggregation, however many spans share them.
-    """
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merged(ranges: DataFrame) -> DataFrame:
+    """``ranges`` with overlapping and touching ones of a span put together, so that pieces do not multiply."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, len(batch), 100):
-                rows = [
-                    (row["digest"], i, row["copies"], hashlib.blake2b(row["data"][i : i + length], digest_size=16).digest())
-                    for row in batch.slice(k, 100).to_pylist()
-                    for i in range(len(row["data"]) - length + 1)
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.int32(), pa.int64(), pa.binary()))], names=["digest", "start", "copies", "window"])
+            rows = [(d, *r) for d, parts in zip(batch["digest"].to_pylist(), batch["ranges"].to_pylist()) for r in union(parts)]
+            digest, start, stop = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(digest, pa.binary()), pa.array(start, pa.int32()), pa.array(stop, pa.int32())], names=["digest", "start", "stop"])
+
+    grouped = ranges.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
+    return grouped.mapInArrow(merge, RANGES)
+
+
+def repeated_in_wide_groups(spans: DataFrame, length: int, width: int = 16) -> DataFrame:
+    """The same for keys whose distinct spans are too large together for one suffix array.
+
+    Their spans are cut into narrow pieces, whose keys leave far fewer that
+    differ. Where even these are many, as around the edge of a passage found
+    everywhere, every window becomes a piece of its own, and equal pieces are
+    simply counted.
+    """
 
-    every = stored(spans.select("digest", "copies", "data").dropDuplicates(["digest"]).mapInArrow(windows, "digest binary, start int, copies long, window binary"), "windows")
-    repeated = every.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    return every.join(repeated, "window").select("digest", "start", (F.col("start") + length).alias("stop"))
+    kinds = pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.binary()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = lambda data: hashlib.blake2b(data, digest_size=16).digest()
+        batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["span", "first", "key", "digest", "copies", "data"])
+        rows: list[tuple] = []
+        for batch in in_parts(batches, rows=100):
+            for span, copies, data in zip(*(batch[c].to_pylist() for c in ("digest", "copies", "data"))):
+                seen = set()  # text that repeats itself gives many equal pieces; one of them carries the bytes
+                for first, key, text in narrow_pieces(data, length, width):
+                    digest = short(text)
+                    rows.append((span, first, short(key), digest, copies, None if digest in seen else text))
+                    seen.add(digest)
+                    if len(rows) == 10_000:
+                        yield batch_of(rows)
+                        rows = []
+        if rows:
+            yield batch_of(rows)
+
+    whole = spans.select("digest", "copies", "data").dropDuplicates(["digest"])
+    pieces = stored(whole.mapInArrow(cut, "span binary, first int, key binary, digest binary, copies long, data binary"), "pieces")
+    distinct = pieces.groupBy("key", "digest").agg(F.sum("copies").alias("copies"), F.any_value("data", True).alias("data"))
+    keys = distinct.groupBy("key").agg(F.sum("copies").alias("n"), (F.sum(F.length("data")) > (CHUNK if width > 1 else 1 << 62)).alias("wide")).where("n > 1").drop("n")
+    found = repeated_in_all_groups(stored(distinct.join(keys, "key"), "texts"), length, 1)
+    return merged(pieces.join(found, "digest").select(F.col("span").alias("digest"), (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop")))
+
+
+def repeated_in_all_groups(spans: DataFrame, length: int, width: int = 16) -> DataFrame:
+    """Repeated byte ranges of ``spans``, by suffix arrays where ``wide`` is false and by narrow pieces elsewhere."""
+    found = repeated_in_spans(spans.where("not wide"), length)
+    wide = spans.where("wide")
+    return found if wide.isEmpty() else found.union(repeated_in_wide_groups(wide, length, width))
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
@@ -184,11 +251,10 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     keys = spans.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
     spans = stored(spans.join(keys, "key"), "spans")
     distinct = spans.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("place", "first", "last")).alias("at"))
-    variants = distinct.groupBy("key").agg((F.count(F.lit(1)) > WIDE).alias("wide"))
+    variants = distinct.groupBy("key").agg((F.sum(F.col("at.last") - F.col("at.first") + length - 1) > CHUNK).alias("wide"))
     cut = F.substring(F.col("text").cast("binary"), F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + length - 1)
     texts = distinct.join(variants, "key").withColumn("place", F.col("at.place")).join(docs, "place").select("key", "digest", "copies", "wide", cut.alias("data"))
-    texts = stored(texts, "texts")
-    found = repeated_in_spans(texts.where("not wide"), length).union(repeated_in_wide_groups(texts.where("wide"), length))
+    found = repeated_in_all_groups(stored(texts, "texts"), length)
     return (
         spans.join(found, "digest")
         .select("place", F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop")).alias("range"))
@@ -221,17 +287,12 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str =
     names = [*docs.columns, *added]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for value, parts in zip(batch.column(text_at).to_pylist(), batch.column(ranges_at).to_pylist()):
-                data, kept, end, runs = (value or "").encode(), [], 0, 0
-                for part in parts or ():
-                    if part["start"] > end or not runs:
-                        kept.append(data[end : part["start"]])
-                        runs += 1
-                    end = max(end, part["stop"])
-                kept = b"".join([*kept, data[end:]])
-                rows.append((len(data), len(data) - len(kept), runs, kept))
+                data, runs = (value or "").encode(), union(parts or [])
+                kept = b"".join(data[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(data)]))
+                rows.append((len(data), len(data) - len(kept), len(runs), kept))
             n_bytes, n_removed, n_spans, texts = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [c for i, c in enumerate(batch.columns) if i != ranges_at]

@@ -24,6 +24,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of up to ``rows`` rows, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for k in range(0, max(1, len(batch)), rows):
+            yield batch.slice(k, rows)
+
+
 def append_columns(df: DataFrame, text: str, added: str, start: Callable[[], Worker]) -> DataFrame:
     """``df`` with the columns of the DDL string ``added``, computed from ``text``.
 
@@ -39,7 +46,7 @@ def append_columns(df: DataFrame, text: str, added: str, start: Callable[[], Wor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in in_parts(batches):
             arrays = work(batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + arrays, names=schema.names)
 
