@@ -24,6 +24,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toxlens.operators.components import stored
+from toxlens.llm.rows import in_parts
+
 #: Stands for a null page id in the index, below every other.
 NO_ID = -(1 << 63)
 CAPTURE = "key string, id long, file string, offset long, length long"
@@ -121,7 +124,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, block_lin
         store.create_dir(f"{path}/warc", recursive=True)
         name, offset, out = f"warc/{uuid.uuid4().hex}.warc.gz", 0, None
         try:
-            for batch in batches:
+            for batch in in_parts(batches):
                 lines = []
                 for i, u, key, data, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                     out = out or store.open_output_stream(f"{path}/{name}", compression=None)
@@ -134,7 +137,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, block_lin
             if out:
                 out.close()
 
-    captures = rows.mapInArrow(write_records, CAPTURE)
+    # Stored, because dealing rows out by range reads them twice and every reading would write the records again.
+    captures = stored(rows.mapInArrow(write_records, CAPTURE), "captures")
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
