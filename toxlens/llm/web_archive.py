@@ -29,6 +29,8 @@ from toxlens.llm.rows import in_parts
 
 #: Stands for a null page id in the index, below every other.
 NO_ID = -(1 << 63)
+#: Compressed bytes of records that one task reads, about.
+TASK_BYTES = 16 << 20
 CAPTURE = "key string, id long, file string, offset long, length long"
 
 
@@ -234,8 +236,10 @@ def read_captures(wanted: DataFrame, archive: Archive, url: str = "url", page_id
                 part = batch.slice(k, 1000)
                 yield table([tuple(line) for key, i in zip(part["key"].to_pylist(), part["id"].to_pylist()) for line in index.captures((key, i), (key, i if exact else -NO_ID))])
 
-    found = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(find, CAPTURE)
-    by_place = found.repartition("file", F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("file", "offset")
+    found = stored(keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(find, CAPTURE), "found")
+    # The rows are small, what they stand for is not: the tasks are counted by the bytes to read.
+    tasks = max(1, (found.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES)
+    by_place = found.repartition(tasks, "file", F.floor(F.col("offset") / TASK_BYTES)).sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(shared.value.folder)
