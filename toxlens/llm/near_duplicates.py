@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxlens.llm.components import connected_components, stored
-from toxlens.llm.rows import append_columns
+from toxlens.operators.components import connected_components, stored
+from toxlens.llm.rows import append_columns, in_parts
 
 BLOCK = 256
 
@@ -32,7 +32,7 @@ BLOCK = 256
 class WordCodes(dict):
     """64-bit code of each word, kept for words seen before."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __missing__(self, word: str | bytes) -> int:
         data = word if isinstance(word, bytes) else word.encode("utf-8", "surrogatepass")
@@ -118,8 +118,9 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
     flat, owner = flat[order], owner[order]
     new = np.r_[True, flat[1:] != flat[:-1]]
     column = np.cumsum(new) - 1
-    shared = np.bincount(column) > 1
-    column, owner = (np.cumsum(shared) - 1)[column[keep := shared[column]]], owner[keep]
+    shared = np.bincount(column) > 1  # shingles of one document only add nothing in common
+    keep = shared[column]
+    column, owner = (np.cumsum(shared) - 1)[column[keep]], owner[keep]
     common = np.zeros((len(sets), len(sets)), np.float32)
     for start in range(0, int(shared.sum()), 4096):
         a, b = np.searchsorted(column, (start, start + 4096))
@@ -162,7 +163,7 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple = (None, None)
-        for batch in batches:
+        for batch in in_parts(batches):
             keep = []
             for text_a, text_b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
                 if last[0] != text_b:  # the join brings the pairs of one bucket head together

@@ -26,7 +26,7 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 class TokenCodes(dict):
     """Hash of each token's lower-case form, or of its kind; kept for tokens seen before."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __missing__(self, token: str) -> int:
         if token.isdigit():

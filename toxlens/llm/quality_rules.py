@@ -45,8 +45,8 @@ def rule_counts(text: str) -> tuple[int, int, int, int, int]:
     inside = np.zeros(len(words) + 1, np.int64)
     if len(windows):
         at = np.flatnonzero(count[place] > 1)
-        np.add.at(inside, at, 1)
-        np.add.at(inside, at + 3, -1) if len(words) >= 3 else None
+        inside[at] += 1
+        inside[at + 3] -= 1
     return len(words), chars, sum(map(text.count, SYMBOLS)), again, int((np.cumsum(inside)[:-1] > 0).sum())
 
 

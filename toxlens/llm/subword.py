@@ -70,7 +70,7 @@ class PieceEncoder:
     that the sentencepiece library gives, with begin and end ids.
     """
 
-    def __init__(self, model: bytes, cache_size: int = 400_000) -> None:
+    def __init__(self, model: bytes, cache_size: int = 250_000) -> None:
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = sp.get_piece_size()
         special = [sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) for i in range(size)]

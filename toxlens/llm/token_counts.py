@@ -33,7 +33,7 @@ class TokenCounter:
 
     BREAK = re.compile(r"(?<=\S)(?= \S)")
 
-    def __init__(self, definition: str, cache_size: int = 400_000) -> None:
+    def __init__(self, definition: str, cache_size: int = 250_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
