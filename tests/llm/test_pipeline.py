@@ -27,3 +27,12 @@ def test_stages_bear_odd_rows_and_keep_the_columns(spark, sf0001):
     texts = {r.doc_id: r for r in dict(pipeline.STAGES)["repeated passages"](spark, docs, sf0001).collect()}
     assert shared[:200] not in texts[6].text and len(texts[6].text) == texts[6].n_chars
     assert 4 not in texts and texts[1].text is None
+
+
+def test_texts_of_any_script_keep_what_is_their_own(spark, sf0001):
+    # Made-up word lists; the footer is the shared passage.
+    own = {1: "Первый текст", 2: "Δεύτερο κείμενο", 3: "نص ثالث", 4: "第四篇文章"}
+    footer = "\n" + "Общий нижний колонтитул всех страниц. " * 9
+    rows = [*((i, t + footer) for i, t in own.items()), (5, "...!" + footer)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in pipeline.remove_repeated_passages(spark, docs, sf0001).collect()} == own
