@@ -36,3 +36,13 @@ def test_texts_of_any_script_keep_what_is_their_own(spark, sf0001):
     rows = [*((i, t + footer) for i, t in own.items()), (5, "...!" + footer)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in pipeline.remove_repeated_passages(spark, docs, sf0001).collect()} == own
+
+
+def test_repeated_rows_stay_once(spark, sf0001):
+    long, short, other = prose(11, 90), prose(12, 9), prose(13, 90)
+    rows = [(1, long), (1, long), (2, short), (2, short), (None, other), (3, other), (None, prose(14, 90)), (None, prose(14, 90)), (4, long), (4, prose(15, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = pipeline.keep_one_of_each_group(spark, docs, sf0001)
+    left = pipeline.remove_repeated_passages(spark, once, sf0001).collect()
+    want = [(1, long), (2, short), (3, other), (None, prose(14, 90)), (4, prose(15, 90))]
+    assert sorted(map(tuple, left), key=str) == sorted(want, key=str)
