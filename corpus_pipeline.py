@@ -41,14 +41,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of 240 bytes or more (some 40 words) that occur more than once.
+    """Documents without the passages of over 50 words, or of 240 bytes or more, that occur more than once.
 
     A document of which no letter or digit of any script is left goes. Bytes of
     a character that was cut apart go with the passage, and ``n_chars`` follows
     the new text.
     """
     kept = free_name(docs, "kept_text")
-    left = repeated_passages.without_repeated_passages(docs.withColumn(kept, F.col("text")), length=240, text=kept)
+    left = repeated_passages.without_repeated_passages(docs.withColumn(kept, F.col("text")), length=240, text=kept, words=51)
     changed = F.col("n_removed") > 0
     text = F.when(changed, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
     left = left.withColumn("text", text).where(~changed | F.col("text").rlike(r"[\p{L}\p{N}]"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -52,5 +53,23 @@ def test_removal_equals_marking_every_repeated_string(spark, monkeypatch, chunk)
     assert have == sorted(expected(rows, 100), key=lambda r: (str(r[0]), r[1:]))
 
 
+def test_short_passages_by_counting_words():
+    pick = random.Random(6)
+    for _ in range(300):
+        text = "".join(pick.choices("abé漢 \n\u00a0\u3000", k=pick.randint(0, 60)))
+        words = [(len(text[: m.start()].encode()), len(text[: m.end()].encode())) for m in re.finditer(r"\S+", text)]
+        want = [(a, b) for (a, _), (_, b) in zip(words, words[3:]) if b - a < 15]
+        assert list(zip(*(x.tolist() for x in passages.short_passages(text, 4, 15)))) == want
+
+
+def test_passages_of_enough_short_words_go(spark):
+    pick = random.Random(5)
+    enough, fewer = (" ".join(pick.choice("abcdefgh") + pick.choice("ijklmnop") for _ in range(n)) for n in (51, 50))
+    rows = [(1, f"Alpha {enough} ends."), (2, f"Beta {enough} stops."), (3, f"Gamma {fewer} ends."), (4, f"Delta {fewer} stops.")]
+    got = passages.without_repeated_passages(documents(spark, rows), length=240, words=51)
+    assert {r.doc_id: r.kept.decode() for r in got.collect()} == dict(rows) | {1: "Alpha  ends.", 2: "Beta  stops."}
+
+
 def test_empty_table(spark):
     assert passages.without_repeated_passages(documents(spark, [])).collect() == []
+    assert passages.without_repeated_passages(documents(spark, []), words=51).collect() == []

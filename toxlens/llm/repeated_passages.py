@@ -11,6 +11,7 @@ key occurs elsewhere are cut out, one copy of each, and sorted.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from toxlens.llm.suffixes import repeated_windows
 #: Bytes of spans with one key that go to a suffix array. An array covers less than twice as many.
 CHUNK = 300_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
+SPACE = np.array([chr(b).isspace() and b < 128 for b in range(256)])
+WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 
 
 def rolling_hashes(data: bytes, size: int) -> np.ndarray:
@@ -245,7 +248,41 @@ def repeated_in_all_groups(spans: DataFrame, length: int, width: int = 16) -> Da
     return found if wide.isEmpty() else found.union(repeated_in_wide_groups(wide, length, width))
 
 
-def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
+def short_passages(text: str, words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First byte, and byte after the last, of every ``words`` whole words of ``text`` that take less than ``length`` bytes."""
+    # White space outside ASCII becomes as many plain spaces as it has bytes.
+    data = (text if text.isascii() else WIDE_SPACE.sub(lambda m: " " * len(m[0].encode()), text)).encode()
+    inside = np.r_[False, ~SPACE[np.frombuffer(data, np.uint8)], False]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    first, last = edges[: max(0, len(edges) - 2 * words + 2) : 2], edges[2 * words - 1 :: 2]
+    short = last - first < length
+    return first[short], last[short]
+
+
+def repeated_short_passages(docs: DataFrame, words: int, length: int) -> DataFrame:
+    """``place, range`` of every ``words`` whole words that take less than ``length`` bytes and occur more than once.
+
+    Few places of ordinary text have words that short, so each is a row and equal ones are counted.
+    """
+    names = ["place", "start", "stop", "digest"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            for place, text in zip(batch["place"].to_pylist(), batch["text"].to_pylist()):
+                first, last = short_passages(text or "", words, length)
+                data = (text or "").encode() if len(first) else b""
+                for k in range(0, len(first), 100_000):
+                    a, b = first[k : k + 100_000], last[k : k + 100_000]
+                    digests = [hashlib.blake2b(data[i:j], digest_size=16).digest() for i, j in zip(a.tolist(), b.tolist())]
+                    arrays = [pa.array(np.full(len(a), place)), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(digests, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    found = stored(docs.mapInArrow(cut, "place long, start int, stop int, digest binary"), "short-passages")
+    repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+    return found.join(repeated, "digest").select("place", F.struct("start", "stop").alias("range"))
+
+
+def repeated_ranges(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
     """``place, ranges``: the byte ranges that repeated passages cover, for each row of ``docs`` (``place, text``) with any."""
     spans = stored(spans_of(docs, length), "spans")
     keys = spans.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
@@ -255,19 +292,20 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     cut = F.substring(F.col("text").cast("binary"), F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + length - 1)
     texts = distinct.join(variants, "key").withColumn("place", F.col("at.place")).join(docs, "place").select("key", "digest", "copies", "wide", cut.alias("data"))
     found = repeated_in_all_groups(stored(texts, "texts"), length)
-    return (
-        spans.join(found, "digest")
-        .select("place", F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop")).alias("range"))
-        .groupBy("place")
-        .agg(F.array_sort(F.collect_set("range")).alias("ranges"))
+    ranges = spans.join(found, "digest").select(
+        "place", F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop")).alias("range")
     )
+    if words:
+        ranges = ranges.union(repeated_short_passages(docs, words, length))
+    return ranges.groupBy("place").agg(F.array_sort(F.collect_set("range")).alias("ranges"))
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text", words: int | None = None) -> DataFrame:
     """``docs`` with ``kept``, its text in UTF-8 without repeated passages, and what went.
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere
-    else in the table goes, in all places. Strings are judged on the input and
+    else in the table goes, in all places. With ``words``, so does every string
+    of that many whole words, however short they are. Strings are judged on the input and
     never reach from one row into the next. Adds ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept`` (binary; it may begin inside
     a character). A null text counts as empty. Input columns named like an added
@@ -278,7 +316,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str =
     place, ranges = free_name(docs, "place"), free_name(docs, "ranges")
     # Rows with equal id and text may share a place: they lose the same bytes.
     keyed = docs.withColumn(place, F.xxhash64(doc_id, text))
-    found = repeated_ranges(keyed.select(F.col(place).alias("place"), F.col(text).alias("text")), length)
+    found = repeated_ranges(keyed.select(F.col(place).alias("place"), F.col(text).alias("text")), length, words)
     joined = keyed.join(found.select(F.col("place").alias(place), F.col("ranges").alias(ranges)), place, "left").drop(place)
 
     at = [c.lower() for c in joined.columns]
