@@ -11,7 +11,7 @@ from toxlens.llm import chat, decontamination, sharding
 
 
 def test_items_are_found_wherever_they_stand(spark):
-    items = [(k, prose(200 + k, 12 + 3 * k)) for k in range(12)] + [(50, "two words"), (51, None), (52, "..."), (None, "one"), (3, prose(203, 21))]
+    items = [(k, prose(200 + k, 12 + 3 * k)) for k in range(12)] + [(50, "two words"), (51, None), (52, "..."), (None, "one"), (None, prose(204, 24)), (3, prose(203, 21))]
     host = prose(300, 3000).split()
     rows = odd_documents() + [(1000 + k, " ".join([*host[: 170 * k], prose(200 + k, 12 + 3 * k).upper().replace(" ", ", "), *host[170 * k :]])) for k in range(12)]
     got = decontamination.find_items(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
@@ -22,12 +22,13 @@ def test_items_are_found_wherever_they_stand(spark):
         codes = decontamination.word_codes(text)
         for item, words in items:
             own = decontamination.word_codes(words)
-            if item is not None and len(own):
+            if len(own):
                 size = min(5, len(own))
                 parts = np.unique(decontamination.shingles(own, size))
                 if np.isin(parts, decontamination.shingles(codes, size)).mean() >= 0.8:
                     want.add((doc_id, item))
     assert found == want and len([w for w in want if w[0] and w[0] >= 1000]) >= 12
+    assert {(4, None), (1004, None), (1004, 4)} <= found
 
 
 def test_items_in_several_blocks_and_empty_tables(spark, monkeypatch):

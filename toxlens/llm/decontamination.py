@@ -41,9 +41,9 @@ class ItemIndex:
     Items without words are found nowhere.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]], words: int, least: float) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], words: int, least: float) -> None:
         self.least = least
-        self.ids: list[int] = []
+        self.ids: list[int | None] = []
         self.sets: list[np.ndarray] = []
         found: dict[int, dict[int, list[np.ndarray]]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
@@ -105,12 +105,12 @@ class ItemIndex:
                         for item in set(owners[a:b].tolist()):
                             yield first, first + (2 << size) + width, item
 
-    def search(self, texts: list[str | None]) -> list[list[tuple[int, float]]]:
+    def search(self, texts: list[str | None]) -> list[list[tuple[int | None, float]]]:
         """Items that each text contains, with the share of their shingles found in the whole text."""
         codes = [word_codes(t) for t in texts]
         ends = np.cumsum([len(c) for c in codes])
         flat = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
-        out: list[list[tuple[int, float]]] = [[] for _ in texts]
+        out: list[list[tuple[int | None, float]]] = [[] for _ in texts]
         for width in self.classes:
             # The texts are read as one; what lies across two of them is not confirmed in either.
             candidates = set()
@@ -134,10 +134,11 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, least: float =
     ``words``-word shingles occur in the text, wherever they stand. Case and
     punctuation do not matter. The items are searched for in blocks of bounded
     size, each in one pass over ``docs``, without a shuffle. Null and empty texts
-    contain nothing. An input column named like ``output`` is replaced.
+    contain nothing. Items with a null id are searched for too and returned with
+    a null ``item_id``. An input column named like ``output`` is replaced.
     """
     spark = docs.sparkSession
-    wanted = items.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null").distinct()
+    wanted = items.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).distinct()
     rows, size = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, -(-rows // BLOCK_ITEMS), -(-size // BLOCK_BYTES))
     kind = "array<struct<item_id:bigint,containment:double>>"
@@ -151,7 +152,7 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, least: float =
         def start(index=index):
             def work(texts):
                 found = [m for k in range(0, len(texts), 64) for m in index.value.search(texts[k : k + 64])]
-                return [pa.array([[{"item_id": i, "containment": c} for i, c in sorted(m)] for m in found], arrow)]
+                return [pa.array([[{"item_id": i, "containment": c} for i, c in sorted(m, key=lambda f: (f[0] is None, f[0] or 0, f[1]))] for m in found], arrow)]
 
             return work
 
