@@ -65,7 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its SentencePiece ids."""
+    """Every document with its SentencePiece ids and the text they decode to."""
     return subword.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"))
 
 

@@ -42,8 +42,9 @@ def test_round_trip_of_odd_rows(spark):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
-    encoded = subword.encode_texts(documents(spark), MODEL).where("doc_id = 5").first()
-    assert encoded.ids == library.encode("two words", add_bos=True, add_eos=True)
+    encoded = subword.encode_texts(documents(spark), MODEL).collect()
+    assert next(r.ids for r in encoded if r.doc_id == 5) == library.encode("two words", add_bos=True, add_eos=True)
+    assert len(encoded) == len(rows) and all(r.decoded == library.decode(r.ids) for r in encoded)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -207,8 +207,9 @@ def encoder_for(model: bytes) -> PieceEncoder:
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` (array of int): its text as SentencePiece ids, begin and end included.
+    """``docs`` with its text as SentencePiece ids, and the text that these stand for.
 
+    Adds ``ids`` (array of int, begin and end included) and ``decoded``.
     ``model_path`` is read where the job starts and its bytes travel with the
     tasks. Null counts as the empty text, which is the begin and end ids alone.
     """
@@ -219,13 +220,14 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
 
         def work(texts):
             rows = [i for part in slices(texts) for i in encoder.encode(part)]
+            decoded = pa.array(encoder.decode(rows), pa.string())
             flat = np.frombuffer(b"".join(rows), "<i4")
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), decoded]
 
         return work
 
-    return append_columns(docs, text, "ids array<int>", start)
+    return append_columns(docs, text, "ids array<int>, decoded string", start)
 
 
 def round_trip(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
