@@ -51,14 +51,61 @@ def test_groups_equal_those_of_all_comparisons(spark, size, percent, bands, rows
         assert row.kept == (row.doc_id is None or row.component_id == row.doc_id)
 
 
-def test_blocks_of_a_large_bucket_find_links_between_them(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_alike_documents_share_a_key_unless_both_are_like_the_head(percent):
+    pick = np.random.default_rng(percent)
+    unlike = 0
+    for _ in range(60):
+        head = np.unique(pick.integers(0, 1 << 40, pick.integers(5, 60), np.uint64))
+        pool = [head]
+        for _ in range(25):  # copies of copies, each with a few shingles changed
+            source = pool[pick.integers(len(pool))]
+            extra = pick.integers(0, 1 << 40, pick.integers(0, 6), np.uint64)
+            pool.append(np.unique(np.r_[source[pick.random(len(source)) < 0.93], extra]))
+        docs = [(s, *near.differences(s, head, percent)) for s in pool[1:] if len(s)]
+        for s, like_head, *_ in docs:
+            common = len(np.intersect1d(s, head))
+            assert like_head == (100 * common >= percent * (len(s) + len(head) - common))
+        for (s, like_s, keys_s, any_s, unlike_s), (t, like_t, keys_t, any_t, unlike_t) in itertools.permutations(docs, 2):
+            common = len(np.intersect1d(s, t))
+            if not like_s and 100 * common >= percent * (len(s) + len(t) - common):
+                unlike += 1
+                assert np.isin(keys_s[: any_s if like_t else unlike_s], keys_t[: any_t if like_t else unlike_t]).any()
+    assert unlike > 50
+
+
+def test_large_buckets_shrink_until_every_link_is_found(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 3)
-    texts = [(i, " ".join(prose(7, 120).split() + [f"end{i}"])) for i in range(20)]
-    nodes = documents(spark, texts).selectExpr("doc_id AS node", "text")
-    buckets = nodes.selectExpr("5L AS bucket", "node")
-    none = spark.createDataFrame([], "node long, component long")
-    links = near.links_in_mixed_buckets(buckets, none, nodes, 5, 80)
-    assert {r.component for r in connected_components(links).collect()} == {0}
+    monkeypatch.setattr(near, "PAIRS", 4)
+    rows = []
+    for family in range(3):  # three families of near copies of one text; the first document is unlike them all
+        words = prose(7, 120).split()
+        words[10 * family : 10 * family + 8] = [f"new{family}{k}" for k in range(8)]
+        for i in range(8):
+            rows.append((family * 10 + i + 1, " ".join([*words, f"end{family}{i}"])))
+    rows.append((0, " ".join(prose(7, 120).split()[40:])))
+    texts = documents(spark, rows).selectExpr("doc_id AS node", "text")
+    members = texts.selectExpr("5L AS bucket", "node", "node AS label", "120L AS size")
+    links = near.links_in_mixed_buckets(members, texts, 5, 80)
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    want = expected(rows, 5, 80)
+    assert len(set(want.values())) > 1 and {k: got.get(k, k) for k in want} == want
+
+
+def test_unlike_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 10)
+    rows = []
+    for i in range(200):  # each has four words of its own, so no two are alike
+        words = prose(8, 60).split()
+        for k in range(4):
+            words[(i * 7 + 13 * k) % 60] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    texts = near.stored(documents(spark, rows).selectExpr("doc_id AS node", "text"), "texts")
+    pairs = texts.where("node > 0").selectExpr("node AS a", "0L AS b")
+    compared = near.stored(near.compared_with_heads(pairs, texts, 3, 85), "compared")
+    labels = texts.selectExpr("node", "node AS label", "60L AS size")
+    sizes = [r["count"] for r in near.buckets_by_difference(compared, labels).groupBy("bucket").count().collect()]
+    assert compared.where("alike").isEmpty() and sum(sizes) <= 200 and max(sizes, default=0) < 60
 
 
 def test_empty_table(spark):

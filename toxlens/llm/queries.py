@@ -6,6 +6,7 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,19 @@ from pyspark.sql import functions as F
 from toxlens.llm import (
     chat,
     decontamination,
+    fill_in_middle,
     quality_classifier,
     quality_rules,
     repeated_passages,
     sharding,
     subword,
+    text_frames,
     token_counts,
+    vector_codes,
     web_archive,
 )
 from toxlens.llm import near_duplicates as near
+from toxlens.operators.components import stored
 from toxlens.sources.storage import fresh_path
 from toxlens.sources.tables import read_table
 
@@ -106,3 +111,23 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations that are no snapshot of a longer one, rendered for training."""
     return chat.render_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, and the error of all embeddings with the same label."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(rows, "embedding", "vec_id", keep=["vec_id", "label"])
+    totals = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    if totals.count() <= 100_000:
+        totals = F.broadcast(totals)
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def middle_filling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as lengths and digests of the new and the restored text."""
+    docs = text_frames.with_frames(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    arranged = fill_in_middle.fill_in_middle(stored(docs, "text-frames"))
+    return fill_in_middle.with_digests(arranged).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
