@@ -8,11 +8,9 @@ place with the probability that their shingle sets' Jaccard similarity names.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from toxlens.llm.near_duplicates import group_alike, shingle_set
 from toxlens.llm.rows import append_columns
@@ -51,11 +49,11 @@ def fingerprint_texts(docs: DataFrame, text: str = "text", output: str = "finger
     return append_columns(docs, text, f"`{output}` binary", lambda: lambda texts: [pa.array([fingerprint(t, words) for t in texts], pa.binary())])
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+def likeness(a: str, b: str) -> Column:
     """Share of places (0 to 1) in which two fingerprints agree: an estimate of their texts' Jaccard similarity."""
-    first, second = (np.frombuffer(b"".join(c), np.uint16).reshape(len(c), PLACES) for c in (a, b))
-    return pd.Series((first == second).mean(axis=1))
+    place = lambda fingerprint, k: F.substring(fingerprint, 2 * k + 1, F.lit(2))
+    agree = F.aggregate(F.sequence(F.lit(0), F.lit(PLACES - 1)), F.lit(0), lambda n, k: n + (place(a, k) == place(b, k)).cast("int"))
+    return agree / F.lit(float(PLACES))
 
 
 def alike_documents(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 32, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
