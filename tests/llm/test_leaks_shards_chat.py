@@ -36,6 +36,10 @@ def test_items_in_several_blocks_and_empty_tables(spark, monkeypatch):
     items = spark.createDataFrame([(k, prose(200 + k, 20)) for k in range(7)], "item_id long, text string")
     docs = documents(spark, [(k, prose(400, 50) + " " + prose(200 + k, 20)) for k in range(7)])
     assert {(r.doc_id, i.item_id) for r in decontamination.find_items(docs, items).collect() for i in r["items"]} == {(k, k) for k in range(7)}
+    both = documents(spark, [*odd_documents(), (70, prose(201, 20) + " " + prose(206, 20)), (None, prose(202, 20))])
+    several = sorted(map(str, decontamination.find_items(both, items).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 100)
+    assert several == sorted(map(str, decontamination.find_items(both, items).collect()))
     assert [r["items"] for r in decontamination.find_items(docs, items.limit(0)).collect()] == [[]] * 7
     assert decontamination.find_items(docs.limit(0), items).collect() == []
 
@@ -76,3 +80,15 @@ def test_snapshots_of_longer_conversations_are_dropped(spark, monkeypatch):
     assert got[2, 0].n_turns == 6 and got[2, 0].text.count("<|end|>") == 6 and "< |end|>" in got[2, 0].text
     assert got[7, 1].text.startswith("<|user|>\n20\n") and got[7, 1].n_turns == 10
     assert chat.render_conversations(table.limit(0)).collect() == []
+
+
+def test_maximal_conversations_by_comparing_all(spark):
+    pick = random.Random(8)
+    # Made-up turns from a tiny vocabulary, so that many conversations begin alike.
+    talks = {conv: [(pick.choice(["user", "assistant"]), pick.choice(["a", "b"])) for _ in range(pick.randint(1, 4))] for conv in range(150)}
+    rows = [(conv, k, *turn) for conv, turns in talks.items() for k, turn in enumerate(turns)]
+    got = chat.render_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    begins = lambda a, b: b[: len(a)] == a
+    want = {c for c, own in talks.items() if not any(begins(own, other) and (len(other) > len(own) or d < c) for d, other in talks.items() if d != c)}
+    assert {r.conv_id for r in got} == want
+    assert all(r.text == "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in talks[r.conv_id]) for r in got)

@@ -70,6 +70,36 @@ def test_ftrl_held_out_accuracy_and_odd_texts():
     assert classifier.fit_ftrl([], []).score("any text") == 0.5
 
 
+def test_ftrl_by_the_plain_update_rule():
+    texts, good = labelled_texts(12)
+    alpha, beta, l1, l2, bits = 0.5, 1.0, 0.01, 0.1, 10
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        shrink, ridge = (0, 0) if i == "intercept" else (l1, l2)
+        return 0 if abs(z[i]) <= shrink else (np.sign(z[i]) * shrink - z[i]) / ((beta + n[i] ** 0.5) / alpha + ridge)
+
+    for text, label in list(zip(texts, good)) * 3:
+        at, values = classifier.ngram_features(text, bits)
+        x = dict(zip(at.tolist(), values.tolist())) | {"intercept": 1.0}
+        w = {i: weight(i) for i in x}
+        error = 1 / (1 + np.exp(-sum(w[i] * x[i] for i in x))) - label
+        for i in x:
+            g = error * x[i]
+            z[i] += g - ((n[i] + g * g) ** 0.5 - n[i] ** 0.5) / alpha * w[i]
+            n[i] += g * g
+    model = classifier.fit_ftrl(texts, good, bits=bits, epochs=3, alpha=alpha, beta=beta, l1=l1, l2=l2)
+    assert np.allclose(model.weights, [weight(i) for i in range(1 << bits)], atol=1e-5) and np.isclose(model.intercept, weight("intercept"))
+
+
+def test_repeated_ids_and_long_texts_do_not_enlarge_the_sample(spark):
+    docs = documents(spark, [(k % 5, "x" * 100 * (k % 5 + 1)) for k in range(500)])
+    labels = spark.createDataFrame([(k % 5, 1) for k in range(50)], "doc_id long, quality int")
+    inside = [k for k in range(5) if zlib.crc32(str(k).encode()) % 3 != 1]
+    assert sorted(map(len, classifier.labelled_sample(docs, labels, "quality", 1000)[0])) == [100 * (k + 1) for k in inside]
+    assert sum(map(len, classifier.labelled_sample(docs, labels, "quality", 1000, sample_bytes=600)[0])) <= 600
+
+
 def test_labels_of_the_held_out_fold_are_never_read(spark):
     texts, good = labelled_texts(90)
     docs = documents(spark, list(enumerate(texts)))

@@ -15,17 +15,20 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxlens.llm.near_duplicates import CODES, circulant_signature, permuted, shingles, shuffled
 from toxlens.llm.rows import append_columns, free_name
+from toxlens.operators.components import stored
 
 WORD = re.compile(r"\w+")
 #: Signature coordinates. A window and an item at containment 0.8 agree in one with probability 0.19 or more.
 COORDINATES = 64
 #: Most items, and most bytes of their text, that are searched for in one pass over the documents.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32_000_000
+ITEMS = "array<struct<item_id: bigint, containment: double>>"
 
 
 def word_codes(text: str | None) -> np.ndarray:
@@ -127,13 +130,28 @@ class ItemIndex:
         return out
 
 
+def with_items(docs: DataFrame, index: Broadcast, text: str, output: str) -> DataFrame:
+    """``docs`` with ``output``: the items of one ``ItemIndex`` that each text contains, by id, null last."""
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
+
+    def start():
+        def work(texts):
+            found = [m for k in range(0, len(texts), 64) for m in index.value.search(texts[k : k + 64])]
+            return [pa.array([[{"item_id": i, "containment": c} for i, c in sorted(m, key=lambda f: (f[0] is None, f[0] or 0, f[1]))] for m in found], kind)]
+
+        return work
+
+    return append_columns(docs, text, f"`{output}` {ITEMS}", start)
+
+
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, least: float = 0.8, item_id: str = "item_id", text: str = "text", output: str = "items") -> DataFrame:
     """``docs`` with ``output``: the benchmark items that each text contains, with their containment.
 
     An item counts as contained when at least ``least`` of its distinct
     ``words``-word shingles occur in the text, wherever they stand. Case and
     punctuation do not matter. The items are searched for in blocks of bounded
-    size, each in one pass over ``docs``, without a shuffle. Null and empty texts
+    size, each in one pass over ``docs``. One block needs no shuffle; of several,
+    one is in memory at a time, and what it finds is stored. Null and empty texts
     contain nothing. Items with a null id are searched for too and returned with
     a null ``item_id``. An input column named like ``output`` is replaced.
     """
@@ -141,21 +159,21 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, least: float =
     wanted = items.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).distinct()
     rows, size = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, -(-rows // BLOCK_ITEMS), -(-size // BLOCK_BYTES))
-    kind = "array<struct<item_id:bigint,containment:double>>"
-    arrow = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
-    docs = docs.drop(output).withColumn(output, F.array().cast(kind))
-    part = free_name(docs, "part")
-    for block in range(blocks):
-        own = wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own], words, least))
-
-        def start(index=index):
-            def work(texts):
-                found = [m for k in range(0, len(texts), 64) for m in index.value.search(texts[k : k + 64])]
-                return [pa.array([[{"item_id": i, "containment": c} for i, c in sorted(m, key=lambda f: (f[0] is None, f[0] or 0, f[1]))] for m in found], arrow)]
+    own = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
+    index = lambda block: ItemIndex([tuple(r) for r in wanted.where(own == block).orderBy("id", "text").collect()], words, least)
+    if blocks == 1:
+        return with_items(docs, spark.sparkContext.broadcast(index(0)), text, output)
 
-            return work
-
-        docs = append_columns(docs, text, f"`{part}` {kind}", start)
-        docs = docs.withColumn(output, F.concat(output, part)).drop(part)
-    return docs
+    # What a text contains depends on the text alone, so its digest carries the finds of each block.
+    key, finds = free_name(docs, "key"), None
+    for block in range(blocks):
+        shared = spark.sparkContext.broadcast(index(block))
+        found = with_items(docs.select(F.col(text).alias("text")), shared, "text", "found").where(F.size("found") > 0)
+        found = stored(found.groupBy(F.md5("text").alias(key)).agg(F.any_value("found").alias("found")), "leaks")
+        shared.destroy()
+        finds = found if finds is None else finds.union(found)
+    unnamed_last = lambda m: F.struct(m["item_id"].isNull().alias("unnamed"), m["item_id"].alias("item_id"), m["containment"].alias("containment"))
+    ordered = F.array_sort(F.transform(F.flatten(F.collect_list("found")), unnamed_last))
+    finds = finds.groupBy(key).agg(F.transform(ordered, lambda m: F.struct(m["item_id"].alias("item_id"), m["containment"].alias("containment"))).alias(output))
+    joined = docs.drop(output).withColumn(key, F.md5(text)).join(finds, key, "left").drop(key)
+    return joined.withColumn(output, F.coalesce(output, F.array().cast(ITEMS)))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxlens.llm.rows import append_columns
@@ -111,32 +111,41 @@ def fold(doc_id: str):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int, doc_id: str = "doc_id", text: str = "text") -> tuple[list[str | None], list[int]]:
-    """Texts and 0/1 labels of at most ``sample_rows`` labelled documents outside fold 1.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, sample_rows: int, sample_bytes: int = 64_000_000, doc_id: str = "doc_id", text: str = "text"
+) -> tuple[list[str | None], list[int]]:
+    """Texts and 0/1 labels of at most ``sample_rows`` labelled documents outside fold 1, with ``sample_bytes`` of text in all.
 
-    The sample is the labelled rows with the smallest hash of their id. Only
-    their ids are broadcast and only their texts are collected, so its size does
-    not grow with the tables. Rows with a null id or label are left out.
+    The sample is the labelled documents with the smallest hash of their id, as
+    far as their texts fit. Only their ids are broadcast and only their texts are
+    collected, so its size does not grow with the tables. An id counts once,
+    however many rows have it, with its smallest label and text. Rows with a null
+    id or label are left out.
     """
     chosen = (
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isin(0, 1) & (fold("id") != 1))
         .orderBy(F.xxhash64("id"), "id", "label")
         .limit(sample_rows)
+        .groupBy("id")
+        .agg(F.min("label").alias("label"))
     )
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0))
     rows = (
-        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-        .join(F.broadcast(chosen), "id")
-        .select(F.xxhash64("id").alias("place"), "label", "text")
+        texts.withColumn("place", F.xxhash64("id"))
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") <= sample_bytes)
+        .select("place", "id", "label", "text")
         .toArrow()
-        .sort_by([("place", "ascending"), ("label", "ascending"), ("text", "ascending")])
+        .sort_by([("place", "ascending"), ("id", "ascending")])
     )
     return rows.column("text").to_pylist(), rows.column("label").to_pylist()
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 4_000, doc_id: str = "doc_id", text: str = "text") -> NgramModel:
     """The n-gram model fitted on a ``labelled_sample`` of ``docs``."""
-    return fit_ftrl(*labelled_sample(docs, labels, label, sample_rows, doc_id, text))
+    return fit_ftrl(*labelled_sample(docs, labels, label, sample_rows, doc_id=doc_id, text=text))
 
 
 def score_quality(docs: DataFrame, model: NgramModel, text: str = "text", output: str = "score") -> DataFrame:

@@ -145,7 +145,7 @@ def fit_line_field(texts: list[str | None], good: list[int], epochs: int = 12, r
 
 
 def apply_quality_rules(docs: DataFrame, field: LineField, least_words: int = 50, most_repeated: int = 50, least_content: float = 0.5, text: str = "text") -> DataFrame:
-    """``docs`` with the rule counts, ``content_share``, ``base_failed`` and ``kept``.
+    """``docs`` with the rule counts, ``base_failed``, ``kept`` and ``content_share``.
 
     ``base_failed`` marks texts with fewer than ``least_words`` words or with more
     than ``most_repeated`` % of them in repeated three-word windows. Other texts
@@ -167,11 +167,11 @@ def apply_quality_rules(docs: DataFrame, field: LineField, least_words: int = 50
                 sizes, features = line_features(value)
                 content = sum(s for s, y in zip(sizes, field.labels(features)) if y)
                 share = content / sum(sizes) if sizes else 0.0
-                rows.append((n, chars, symbols, lines, repeated, share, failed, not failed and share >= least_content))
-            kinds = [pa.int64()] * 5 + [pa.float64(), pa.bool_(), pa.bool_()]
+                rows.append((n, chars, symbols, lines, repeated, failed, not failed and share >= least_content, share))
+            kinds = [pa.int64()] * 5 + [pa.bool_(), pa.bool_(), pa.float64()]
             return [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 8, kinds)]
 
         return work
 
-    added = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_share double, base_failed boolean, kept boolean"
+    added = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, content_share double"
     return append_columns(docs, text, added, start)

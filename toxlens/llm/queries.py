@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.train_quality_model(docs, read_table(spark, data_dir, "labels"))
     return quality_classifier.score_quality(docs, model).select(
         "doc_id",
-        (quality_classifier.fold("doc_id") == 1).alias("held_out"),
+        F.coalesce(quality_classifier.fold("doc_id") == 1, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
@@ -77,7 +77,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once all 400-byte strings that occur more than once are gone."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_passages.without_repeated_passages(docs, length=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), repeated_passages.kept_text().alias("text")
     )
 
 

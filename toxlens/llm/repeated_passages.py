@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxlens.operators.components import stored
@@ -101,7 +101,7 @@ def narrow_pieces(data: bytes, length: int, width: int) -> Iterator[tuple[int, b
 
 def spans_of(docs: DataFrame, length: int) -> DataFrame:
     """The keyed spans of every row of ``docs`` (``place, text``), with a digest of their bytes."""
-    schema = pa.schema([("place", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("key", pa.int64()), ("places", pa.int32()), ("digest", pa.binary())])
+    schema = pa.schema([("place", pa.binary()), ("first", pa.int32()), ("last", pa.int32()), ("key", pa.int64()), ("places", pa.int32()), ("digest", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
@@ -110,8 +110,9 @@ def spans_of(docs: DataFrame, length: int) -> DataFrame:
                 data = (text or "").encode()
                 first, last, key, places = keyed_spans(data, length)
                 digests = [hashlib.blake2b(data[a : b + length - 1], digest_size=16).digest() for a, b in zip(first.tolist(), last.tolist())]
-                for column, values in zip(columns, (np.full(len(first), place), first, last, key, places)):
+                for column, values in zip(columns[1:], (first, last, key, places)):
                     column.append(values)
+                columns[0] += [place] * len(first)
                 columns[5] += digests
                 if len(columns[5]) > 100_000:
                     yield packed(columns)
@@ -120,10 +121,10 @@ def spans_of(docs: DataFrame, length: int) -> DataFrame:
                 yield packed(columns)
 
     def packed(columns: list[list]) -> pa.RecordBatch:
-        arrays = [pa.array(c if f.name == "digest" else np.concatenate(c), f.type, safe=False) for c, f in zip(columns, schema)]
+        arrays = [pa.array(c if f.type == pa.binary() else np.concatenate(c), f.type, safe=False) for c, f in zip(columns, schema)]
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    return docs.mapInArrow(cut, "place long, first int, last int, key long, places int, digest binary")
+    return docs.mapInArrow(cut, "place binary, first int, last int, key long, places int, digest binary")
 
 
 RANGES = "digest binary, start int, stop int"
@@ -274,10 +275,10 @@ def repeated_short_passages(docs: DataFrame, words: int, length: int) -> DataFra
                 for k in range(0, len(first), 100_000):
                     a, b = first[k : k + 100_000], last[k : k + 100_000]
                     digests = [hashlib.blake2b(data[i:j], digest_size=16).digest() for i, j in zip(a.tolist(), b.tolist())]
-                    arrays = [pa.array(np.full(len(a), place)), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(digests, pa.binary())]
+                    arrays = [pa.array([place] * len(a), pa.binary()), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(digests, pa.binary())]
                     yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    found = stored(docs.mapInArrow(cut, "place long, start int, stop int, digest binary"), "short-passages")
+    found = stored(docs.mapInArrow(cut, "place binary, start int, stop int, digest binary"), "short-passages")
     repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
     return found.join(repeated, "digest").select("place", F.struct("start", "stop").alias("range"))
 
@@ -300,6 +301,12 @@ def repeated_ranges(docs: DataFrame, length: int, words: int | None = None) -> D
     return ranges.groupBy("place").agg(F.array_sort(F.collect_set("range")).alias("ranges"))
 
 
+def kept_text(kept: str = "kept", n_removed: str = "n_removed") -> Column:
+    """The bytes left by ``without_repeated_passages`` as text; what is left of a character that was cut apart goes."""
+    whole = F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+    return F.when(F.col(n_removed) > 0, whole).otherwise(F.col(kept).cast("string"))
+
+
 def without_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text", words: int | None = None) -> DataFrame:
     """``docs`` with ``kept``, its text in UTF-8 without repeated passages, and what went.
 
@@ -315,7 +322,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str =
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added])
     place, ranges = free_name(docs, "place"), free_name(docs, "ranges")
     # Rows with equal id and text may share a place: they lose the same bytes.
-    keyed = docs.withColumn(place, F.xxhash64(doc_id, text))
+    keyed = docs.withColumn(place, F.unhex(F.md5(F.concat(F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.lit(":"), F.coalesce(text, F.lit(""))))))
     found = repeated_ranges(keyed.select(F.col(place).alias("place"), F.col(text).alias("text")), length, words)
     joined = keyed.join(found.select(F.col("place").alias(place), F.col("ranges").alias(ranges)), place, "left").drop(place)
 
