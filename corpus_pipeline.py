@@ -19,10 +19,10 @@ from toxlens.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose quality score is at least one half."""
+    """Documents whose quality score is at least one half. Texts without a visible character, null ones included, go."""
     model = quality_classifier.train_quality_model(docs, read_table(spark, data_dir, "labels"))
     score = free_name(docs, "score")
-    return quality_classifier.score_quality(docs, model, output=score).where(F.col(score) >= 0.5).select(*docs.columns)
+    return quality_classifier.score_quality(docs, model, output=score).where((F.col(score) >= 0.5) & F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     kept = free_name(docs, "kept_text")
     left = repeated_passages.without_repeated_passages(docs.withColumn(kept, F.col("text")), length=240, text=kept, words=51)
     changed = F.col("n_removed") > 0
-    text = F.when(changed, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
+    text = F.when(changed, repeated_passages.kept_text()).otherwise(F.col("text"))
     left = left.withColumn("text", text).where(~changed | F.col("text").rlike(r"[\p{L}\p{N}]"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
