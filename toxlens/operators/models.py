@@ -11,6 +11,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -75,6 +76,20 @@ def logistic_summary(spark: SparkSession, model: LogisticRegressionModel, histor
     return spark.createDataFrame(rows, "metric string, step int, value double")
 
 
+def label_totals(train: DataFrame, idf: list[float], counts: str = "raw_features", label: str = "label", weight: str = "class_weight") -> DataFrame:
+    """One row per label that stands for all its rows in :func:`fit_naive_bayes`: ``label, class_weight, features``.
+
+    All rows of a label have one weight, so their TF-IDF sum is the IDF times
+    their summed word counts. Whole numbers add up exactly in any order, so the
+    fitted model is the same for any partitioning. Two vectors of the size of
+    the vocabulary reach Spark's driver.
+    """
+    # Counts are not negative, so their L1 norm is their sum.
+    sums = train.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.max(weight).alias("w"), Summarizer.normL1(F.col(counts)).alias("sum")).collect()
+    rows = [(int(r[label]), float(r["w"] * r["n"]), Vectors.dense(r["sum"].toArray() * idf / r["n"])) for r in sorted(sums, key=lambda r: r[label])]
+    return train.sparkSession.createDataFrame(rows, StructType([StructField(label, IntegerType()), StructField(weight, DoubleType()), StructField("features", VectorUDT())]))
+
+
 def fit_naive_bayes(
     train: DataFrame,
     features: str = "features",

@@ -92,16 +92,18 @@ def holdout_except(
     """Test set as EXCEPT DISTINCT on ``(clean_text, label)``.
 
     Groups of equal pairs that contain any training document are dropped;
-    every other group gives one row with its smallest key. A single
-    aggregation (``min`` and ``bool_or`` combine map-side, so a pair shared by
-    a third of the corpus is no hot spot).
+    every other group gives one row with its smallest key. Texts are compared by
+    their SHA-256 digest, and only those outside the sample are fetched again
+    (``min`` and ``bool_or`` combine map-side, so a pair shared by a third of the
+    corpus is no hot spot).
     """
-    return (
-        flagged.groupBy(clean, label)
-        .agg(F.min(key).alias(key), F.bool_or("is_train").alias("__any_train"))
-        .where(~F.col("__any_train"))
-        .select(key, clean, label)
+    kept = (
+        flagged.groupBy(F.unhex(F.sha2(clean, 256)).alias("digest"), label)
+        .agg(F.min(key).alias(key), F.bool_or("is_train").alias("any_train"))
+        .where(~F.col("any_train"))
+        .select(key)
     )
+    return flagged.where(~F.col("is_train")).select(key, clean, label).join(kept, key, "left_semi")
 
 
 def split_summary(train: DataFrame, test: DataFrame, label: str = "label") -> DataFrame:

@@ -181,19 +181,24 @@ class CorpusFlow:
     def _featurize(self, docs: DataFrame) -> DataFrame:
         with_w = S.with_class_weights(docs, self.weights())
         out = self.feature_model().transform(with_w)
-        return out.select("row_no", "label", "class_weight", "features")
+        return out.select("row_no", "label", "class_weight", "raw_features", "features")
 
     def train(self) -> DataFrame:
-        """Training TF-IDF set (stored): row_no, label, class_weight, features."""
+        """Training set (stored): row_no, label, class_weight, word counts as raw_features, TF-IDF as features."""
         return self._table("train", lambda: self._featurize(self.train_documents()))
 
     def test(self) -> DataFrame:
         return self._table("test", lambda: self._featurize(self.test_documents()))
 
     # -- stage 4: classifiers -----------------------------------------------
+    def fresh_naive_bayes(self) -> NaiveBayesModel:
+        """A new fit on the training set."""
+        idf = self.feature_model().stages[-1].getScalingVec().toArray()
+        return M.fit_naive_bayes(M.label_totals(self.train(), idf), smoothing=self.params.smoothing)
+
     def naive_bayes(self, fitted: NaiveBayesModel | None = None) -> NaiveBayesModel:
         """The saved naive Bayes model; ``fitted``, or a new fit, is saved when there is none."""
-        return self._model("naive_bayes", NaiveBayesModel, lambda: fitted or M.fit_naive_bayes(self.train(), smoothing=self.params.smoothing))
+        return self._model("naive_bayes", NaiveBayesModel, lambda: fitted or self.fresh_naive_bayes())
 
     def fresh_logistic(self) -> LogisticRegressionModel:
         """This process's own fit, with its training summary; it is saved for later jobs."""

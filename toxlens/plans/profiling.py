@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from toxlens.functions import text as T
 from toxlens.operators import profile as P
+from toxlens.operators.components import stored
 from toxlens.sources import tables
 
 APPROX_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -23,8 +24,8 @@ def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     without stop words (``words``).
 
     Profiles read this table many times (unigrams, bigrams, plurals, several
-    statistics), so it is computed once and checkpointed to the shared
-    checkpoint folder instead of re-running the regular expressions per use.
+    statistics), so it is computed once and stored in the shared checkpoint
+    folder. Each profile reads only the columns that it uses.
     """
     c = tables.read_corpus(spark, data_dir, "class", "tweet")
     words = P.profile_words("tweet")
@@ -33,7 +34,7 @@ def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         T.char_length("tweet").alias("n_chars"), T.word_count("tweet").alias("n_words"),
         words.alias("all_words"),
     ).withColumn("words", T.remove_stop_words("all_words"))
-    return rows.checkpoint()
+    return stored(rows, "profiled-rows")
 
 
 def _labelled_words(profiled: DataFrame) -> DataFrame:

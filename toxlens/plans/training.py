@@ -144,7 +144,7 @@ def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the training set identically."""
     flow = get_flow(spark, data_dir)
     flow.renew("naive_bayes")
-    fitted = M.fit_naive_bayes(flow.train(), smoothing=flow.params.smoothing)
+    fitted = flow.fresh_naive_bayes()
     model = flow.naive_bayes(fitted)
     flow.publish("naive_bayes")
     bad = _mismatches(fitted, model, flow.train())

@@ -12,31 +12,34 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxlens.operators import features as FE
 from toxlens.operators import metrics as E
 from toxlens.operators import models as M
 from toxlens.operators import sampling as S
 from toxlens.operators.ordered import running_totals
 from toxlens.plans.evaluation import LR_NAME, NB_NAME
 from toxlens.plans.flow import CorpusFlow, FlowParams, get_flow
+from toxlens.plans.text_models import TextFeatures, fit_features, margin
 
 SMOOTHING = (1.0, 10.0, 100.0)
 L2_STRENGTH = (0.001, 0.01, 0.1)
 
 
-def fold_features(flow: CorpusFlow, folds: int = 3) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Per fold, the feature vectors of the documents to fit on and of the fold's own documents."""
+def fold_features(flow: CorpusFlow, folds: int = 3) -> Iterator[tuple[TextFeatures, DataFrame, DataFrame]]:
+    """Per fold, the features fitted on the other folds, the vectors of their documents and of the fold's own."""
     docs = S.with_sample_position(flow.train_documents(), seed=flow.params.seed).withColumn("fold", F.col("position") % folds).checkpoint()
     for k in range(folds):
         fit, held_out = docs.where(F.col("fold") != k), docs.where(F.col("fold") == k)
-        vocabulary = FE.fit_vocabulary(fit, size=flow.params.vocab_size, min_df=flow.params.min_df).checkpoint()
-        per_label = {r["label"]: r["n"] for r in fit.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        count = FE.count_vectorizer(FE.vocabulary_terms(vocabulary))
-        weigh = FE.idf_scaler(FE.idf_from_counts(vocabulary, sum(per_label.values())))
-        weighted = S.with_class_weights(fit, S.weights_from_counts(flow.spark, per_label))
-        train = weigh.transform(count.transform(weighted)).select("row_no", "label", "class_weight", "features")
-        test = weigh.transform(count.transform(held_out)).select("row_no", "label", "features")
-        yield train.checkpoint(), test.checkpoint()
+        features = fit_features(fit, flow.params)
+        yield features, features.training_set(fit).checkpoint(), features.model.transform(held_out).select("row_no", "label", "features").checkpoint()
+
+
+def out_of_fold_margins(flow: CorpusFlow) -> DataFrame:
+    """``label, margin`` of every training document, from a naive Bayes model that never saw its fold."""
+    pooled = None
+    for features, train, held_out in fold_features(flow):
+        scored = M.class_scores(features.naive_bayes(train).transform(held_out), ["label"]).select("label", margin())
+        pooled = scored if pooled is None else pooled.unionByName(scored)
+    return pooled
 
 
 def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +49,8 @@ def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     value and saved for scoring. A tie goes to the smaller value.
     """
     found: dict[tuple[str, float], list[float]] = {}
-    for train, held_out in fold_features(get_flow(spark, data_dir)):
-        fitted = [(NB_NAME, v, M.fit_naive_bayes(train, smoothing=v)) for v in SMOOTHING]
+    for features, train, held_out in fold_features(get_flow(spark, data_dir)):
+        fitted = [(NB_NAME, v, features.naive_bayes(train, v)) for v in SMOOTHING]
         fitted += [(LR_NAME, v, M.fit_logistic(train, reg=v)) for v in L2_STRENGTH]
         scored = None
         for name, value, model in fitted:
@@ -80,13 +83,8 @@ def choose_flag_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rule, cutoff, precision, recall, f1`` on the test documents: the default rule of naive Bayes
     against the log-odds cut-off that does best on the training documents, each scored without its fold."""
     flow = get_flow(spark, data_dir)
-    margin = F.round(F.col("raw_1") - F.col("raw_0"), 6).alias("margin")
-    pooled = None
-    for train, held_out in fold_features(flow):
-        scored = M.class_scores(M.fit_naive_bayes(train, smoothing=1.0).transform(held_out), ["label"]).select("label", margin)
-        pooled = scored if pooled is None else pooled.unionByName(scored)
-    cutoff = best_cutoff(pooled)
-    test = M.class_scores(flow.naive_bayes().transform(flow.test()), ["label"]).select("label", "prediction", margin)
+    cutoff = best_cutoff(out_of_fold_margins(flow))
+    test = M.class_scores(flow.naive_bayes().transform(flow.test()), ["label"]).select("label", "prediction", margin())
     flagged = F.coalesce(F.col("margin") >= F.lit(cutoff).cast("double"), F.lit(False)).cast("int")
     rules = F.array(
         F.struct(F.lit("default").alias("rule"), F.lit(0.0).alias("cutoff"), F.col("prediction").alias("flag")),

@@ -72,7 +72,7 @@ def documents_as_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     ``toxic`` is 1, 1 when ``quality`` is 0, else 2, and null when ``toxic`` is
     null, so the binary label equals ``toxic``. Both tables are keyed by
     ``doc_id``; the join is a plain equi-join that Spark may broadcast by its
-    own size estimate when ``labels`` is small.
+    own size estimate when ``labels`` is small. Repeated rows count once.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
@@ -83,7 +83,7 @@ def documents_as_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit(2))
         .cast("int")
     )
-    return docs.join(labels, "doc_id").select(
+    return docs.join(labels, "doc_id").distinct().select(
         F.col("doc_id").alias("row_no"),
         F.lit(None).cast("int").alias("count"),
         F.lit(None).cast("int").alias("hate_speech"),
