@@ -125,8 +125,7 @@ def test_emitted_and_flushed_hours_cover_each_hour_once(spark, scratch_dir):
     emitted = spark.read.parquet(f"{out}/hours")
     assert mark is not None and emitted.count() > 0
     batch = flagged(S.on_time(spark.read.parquet(str(src)).dropDuplicates(["post_id"])))
-    later = lambda since: batch.where(F.col("posted_at") >= F.lit(since))
-    got = S.flush_open_hours(spark, emitted, later, S.hourly_flag_counts, mark)
+    got = S.with_open_windows(emitted, batch, lambda rows: rows, S.hourly_flag_counts, mark)
     want = S.hourly_flag_counts(batch)
     assert got.count() == got.select("window_start").distinct().count()
     assert_same_rows(got.collect(), want.collect())

@@ -19,8 +19,10 @@ assumed); on large streams use the RocksDB state store provider.
 
 Windowed results are emitted in append mode, once, when the watermark passes
 the end of their hour. A replay of a bounded input ends with some hours still
-open; :func:`flush_open_hours` computes those from the same transformation
-applied to the stored input in batch.
+open; :func:`with_open_windows` computes those from the same transformation
+applied to the stored input in batch. A post dated after its arrival would move
+the watermark ahead and make later posts look late, so such posts stay out of
+watermarked streams and are added from the stored input as well.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxlens.functions.time import lag_seconds, utc_day
@@ -39,6 +41,7 @@ ON_TIME_SECONDS = 2 * 3600
 # Watermark delay: the two hours of allowed lateness plus a margin for clock
 # skew between the posting client and the receiving side.
 LATENESS = "2 hours 5 minutes"
+CLOCK_SKEW_SECONDS = 300
 
 
 def post_stream(
@@ -91,6 +94,11 @@ def on_time(df: DataFrame, max_lag_seconds: int = ON_TIME_SECONDS) -> DataFrame:
     return df.where(lag_seconds("received_at", "posted_at") <= F.lit(float(max_lag_seconds)))
 
 
+def plausible_clock() -> Column:
+    """Whether a post was written at most five minutes after it was received."""
+    return lag_seconds("posted_at", "received_at") <= F.lit(float(CLOCK_SKEW_SECONDS))
+
+
 def watermarked_posts(stream: DataFrame) -> DataFrame:
     """Deduplicated posts with a watermark on ``posted_at`` for windowed jobs.
 
@@ -98,7 +106,7 @@ def watermarked_posts(stream: DataFrame) -> DataFrame:
     dropped once the watermark passes them; a replay that arrives after that
     is later than the watermark and is dropped as late data.
     """
-    return stream.withWatermark("posted_at", LATENESS).dropDuplicates(["post_id", "posted_at"])
+    return stream.where(plausible_clock()).withWatermark("posted_at", LATENESS).dropDuplicates(["post_id", "posted_at"])
 
 
 def hourly_flag_counts(scored: DataFrame) -> DataFrame:
@@ -193,26 +201,30 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
     return latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in columns])
 
 
-def upsert_table(df: DataFrame, out_path: str, checkpoint: str, key: str, buckets: int = 64) -> DataFrame:
+def upsert_table(df: DataFrame, out_path: str, checkpoint: str, key: str, bucket_rows: int = 100_000) -> DataFrame:
     """Keep an update-mode aggregation as a table with one row per ``key``, and return it.
 
-    The table is split by a hash of the key. A micro-batch rewrites only the
-    buckets of the keys it changed. What it writes is stored first, so a batch
-    that is run again after a failure finishes the same rewrite.
+    The table is split by a hash of the key, into buckets of about ``bucket_rows``
+    of the keys it starts with. A micro-batch rewrites only the buckets of the
+    keys it changed. What it writes is stored first, so a batch that is run again
+    after a failure finishes the same rewrite.
     """
     spark, schema = df.sparkSession, df.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = f"{out_path}-staged/{batch_id}"
         if read_parquet_if_present(spark, staged) is None:
-            changed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+            batch.persist()
             table = read_parquet_if_present(spark, out_path)
+            first = table.select("buckets").first() if table is not None else None
+            buckets = first[0] if first else max(1, -(-batch.count() // bucket_rows))
+            changed = batch.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")})
             rows = changed
             if table is not None:
                 touched = [r[0] for r in changed.select("bucket").distinct().collect()]
                 rows = table.where(F.col("bucket").isin(touched)).join(changed.select(key), key, "left_anti").unionByName(changed)
             rows.write.mode("overwrite").parquet(staged)
-            changed.unpersist()
+            batch.unpersist()
         rows = spark.read.parquet(staged)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_path)
         mark_complete(spark, out_path)
@@ -224,24 +236,37 @@ def upsert_table(df: DataFrame, out_path: str, checkpoint: str, key: str, bucket
     return spark.createDataFrame([], schema) if table is None else table.select(*schema.names)
 
 
-def flush_open_hours(
-    spark: SparkSession,
+def with_open_windows(
     emitted: DataFrame,
-    batch_input: Callable[[dt.datetime | None], DataFrame],
+    posts: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
     compute: Callable[[DataFrame], DataFrame],
     watermark: dt.datetime | None = None,
     span: dt.timedelta = dt.timedelta(hours=1),
 ) -> DataFrame:
-    """Emitted final hours (or windows of another ``span``) plus the hours still open at the end of a bounded replay.
-
-    An hour is emitted once the watermark reaches its end, so with the
-    stream's final ``watermark`` every hour from the one holding it onwards
-    is open; those are computed by ``compute`` over ``batch_input(since)``, the
-    stored input from the first open hour on. Without a known watermark, every
-    hour after the last emitted one is taken as open.
+    """Emitted windows of length ``span``, plus those that a bounded replay leaves open.
+
+    A window is emitted once the watermark reaches its end, so with the stream's
+    final ``watermark`` every window from the one holding it onwards is open;
+    without a known watermark, every one after the last emitted. These are
+    computed by ``compute`` over the ``score`` of the stored ``posts``. So are
+    earlier windows that hold posts dated ahead of their arrival, which
+    :func:`plausible_clock` kept out of the stream.
     """
+    length = span // dt.timedelta(microseconds=1)
+    start = F.timestamp_micros(F.unix_micros("posted_at") - F.pmod(F.unix_micros("posted_at"), F.lit(length)))
     if watermark is not None:
         since = watermark - (watermark - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) % span
-        return emitted.where(F.col("window_start") < F.lit(since)).unionByName(compute(batch_input(since)))
-    last = emitted.agg(F.max("window_start")).first()[0]
-    return emitted.unionByName(compute(batch_input(last and last.astimezone(dt.timezone.utc) + span)))
+    else:
+        last = emitted.agg(F.max("window_start")).first()[0]
+        if last is None:
+            return compute(score(posts))
+        since = last.astimezone(dt.timezone.utc) + span
+    closed = F.col("posted_at") < F.lit(since)
+    emitted = emitted.where(F.col("window_start") < F.lit(since))
+    result = compute(score(posts.where(~closed)))
+    wrong = posts.where(closed & ~plausible_clock()).select(start.alias("window_start")).distinct()
+    if wrong.isEmpty():
+        return emitted.unionByName(result)
+    again = posts.where(closed).withColumn("window_start", start).join(wrong, "window_start", "left_semi").drop("window_start")
+    return emitted.join(wrong, "window_start", "left_anti").unionByName(result).unionByName(compute(score(again)))
