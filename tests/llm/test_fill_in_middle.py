@@ -32,7 +32,7 @@ def arranged_plainly(doc_id, text, percent=100):
 @pytest.mark.parametrize("size, percent", [(65_536, 100), (40, 100), (40, 50)])
 def test_moved_middles_equal_plain_cuts(spark, size, percent):
     sha = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
-    framed = with_frames(documents(spark, ROWS).selectExpr("*", "'clash' AS form"), size=size)
+    framed = with_frames(documents(spark, ROWS).selectExpr("*", "'clash' AS form"), size=size, marks=fim.MARKS)
     arranged = fim.fill_in_middle(framed, percent=percent)
     digests = fim.with_digests(arranged).collect()
     want = sorted([(str(i), *arranged_plainly(i, t, percent)[:4], sha(arranged_plainly(i, t, percent)[4]), sha(t)) for i, t in ROWS], key=str)

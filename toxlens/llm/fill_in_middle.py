@@ -26,7 +26,8 @@ MARKS = ("<P>", "<S>", "<M>")
 def fill_in_middle(docs: DataFrame, doc_id: str = "doc_id", frames: str = "frames", seed: int = 7, percent: int = 100, suffix_first: int = 50) -> DataFrame:
     """``docs`` with ``n``, ``form``, ``prefix_chars``, ``middle_chars`` and ``output``.
 
-    ``docs`` holds texts in the column ``frames``, as ``with_frames`` makes them.
+    ``docs`` holds texts in the column ``frames``, as ``with_frames`` makes them
+    with ``marks=MARKS``.
     ``n`` is the number of lines. ``output`` lists zstandard frames that follow
     each other; every mark is one of its own (see ``output_text``). ``form`` is
 
@@ -51,7 +52,7 @@ def fill_in_middle(docs: DataFrame, doc_id: str = "doc_id", frames: str = "frame
             text = FramedText(row["frames"] or [], *tools)
             n = text.units[-1]
             h = [int(row["draw"][k : k + 8], 16) for k in (0, 8, 16, 24)]
-            if not n or h[2] % 100 >= percent or any(m in data for f in text.frames for data in (text.decompress(f["data"]),) for m in marks):
+            if not n or h[2] % 100 >= percent or any(f["marked"] for f in text.frames):
                 return n, "plain", None, None, [f["data"] for f in text.frames]
             ends = (0, 0, 0), *(text.cut(u) for u in sorted((h[0] % (n + 1), h[1] % (n + 1)))), text.cut(n)
             prefix, middle, suffix = (text.between(a, b) for a, b in zip(ends, ends[1:]))

@@ -128,6 +128,6 @@ def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def middle_filling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its middle moved to the end, as lengths and digests of the new and the restored text."""
-    docs = text_frames.with_frames(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = text_frames.with_frames(read_table(spark, data_dir, "documents").select("doc_id", "text"), marks=fill_in_middle.MARKS)
     arranged = fill_in_middle.fill_in_middle(stored(docs, "text-frames"))
     return fill_in_middle.with_digests(arranged).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from toxlens.llm.rows import append_columns
 
-FRAMES = "array<struct<data: binary, units: bigint, chars: bigint>>"
+FRAMES = "array<struct<data: binary, units: bigint, chars: bigint, marked: boolean>>"
 
 
 def characters(data: bytes) -> int:
@@ -23,7 +23,7 @@ def characters(data: bytes) -> int:
     return len(data.decode("utf-8", "surrogatepass"))
 
 
-def frames_of(text: str, size: int, compress) -> list[dict]:
+def frames_of(text: str, size: int, marks: list[bytes], compress) -> list[dict]:
     """``text`` in frames of about ``size`` bytes that end at the end of a line; a long line stays whole."""
     data = text.encode("utf-8", "surrogatepass")
     found, begin, units, chars = [], 0, 0, 0
@@ -32,22 +32,25 @@ def frames_of(text: str, size: int, compress) -> list[dict]:
         piece = data[begin:end]
         units += piece.count(b"\n") + (piece[-1:] != b"\n")
         chars += characters(piece)
-        found.append({"data": compress(piece), "units": units, "chars": chars})
+        found.append({"data": compress(piece), "units": units, "chars": chars, "marked": any(m in piece for m in marks)})
         begin = end
     return found
 
 
-def with_frames(docs: DataFrame, text: str = "text", output: str = "frames", size: int = 65_536) -> DataFrame:
+def with_frames(docs: DataFrame, text: str = "text", output: str = "frames", size: int = 65_536, marks: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with its text replaced by compressed frames, in a column named ``output``.
 
     Every frame has its ``data`` and the lines (``units``) and code points
-    (``chars``) of the text up to its end. Null and empty texts have no frames.
+    (``chars``) of the text up to its end. ``marked`` tells whether one of the
+    strings ``marks``, which must not hold a line end, occurs in it. Null and empty
+    texts have no frames.
     """
 
     def start():
         compress = zstandard.ZstdCompressor(level=1).compress
-        kind = pa.list_(pa.struct([("data", pa.binary()), ("units", pa.int64()), ("chars", pa.int64())]))
-        return lambda texts: [pa.array([frames_of(t or "", size, compress) for t in texts], kind)]
+        wanted = [m.encode() for m in marks]
+        kind = pa.list_(pa.struct([("data", pa.binary()), ("units", pa.int64()), ("chars", pa.int64()), ("marked", pa.bool_())]))
+        return lambda texts: [pa.array([frames_of(t or "", size, wanted, compress) for t in texts], kind)]
 
     return append_columns(docs, text, f"`{output}` {FRAMES}", start).drop(text)
 
