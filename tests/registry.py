@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from toxlens.plans import corpus, evaluation, inference, profiling, training
+from toxlens.plans import accounts, corpus, evaluation, inference, profiling, review, training
 from toxlens.streaming import jobs
 
-MODULES = [corpus, profiling, training, evaluation, inference, jobs]
+MODULES = [corpus, profiling, training, evaluation, inference, accounts, review, jobs]
 
 
 def job(name: str):

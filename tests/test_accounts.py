@@ -8,6 +8,8 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from toxlens.operators import features as FE
+from toxlens.operators import profile as P
 from toxlens.plans import accounts, inference
 
 
@@ -61,3 +63,14 @@ def test_subtotals_equal_their_own_groups(spark, sf0001):
     assert sorted(((r.lang or "",), r.n_posts) for r in cube if r.totalled == "day") == count(lang)
     assert [((), r.n_posts) for r in cube if r.totalled == "all"] == count()
     assert sum(r.n_posts for r in cube if r.totalled is None) == sum(r.n_posts for r in cube if r.totalled == "lang") == posts.count()
+
+
+def test_planted_topics_are_found_again(spark):
+    pick = random.Random(1)
+    themes = [[f"{name}{k}" for k in range(8)] for name in ("sea", "sky", "oak")]  # made-up words
+    terms = [t for theme in themes for t in theme]
+    rows = [(pick.choices(themes[k % 3], k=12),) for k in range(600)]
+    counted = FE.count_vectorizer(terms).transform(spark.createDataFrame(rows, "filtered_tokens array<string>")).checkpoint()
+    runs = [sorted((r.topic, r["rank"], r.term) for r in P.topics(counted, terms, k=3, words=8, max_iter=60).collect()) for _ in range(2)]
+    found = {frozenset(t for topic, _, t in runs[0] if topic == k) for k in range(3)}
+    assert found == {frozenset(theme) for theme in themes} and runs[0] == runs[1]

@@ -86,6 +86,18 @@ SCHEMAS = {
     "flagged_reply_rate": "parent_flagged:int n_replies:bigint n_flagged_replies:bigint rate:double",
     "annotator_agreement": "class:int n:bigint agreement:double n_vote_gap:bigint n_not_majority:bigint",
     "lr_indicative_terms": "rank:int term:string coefficient:double",
+    "stream_verdict_drift": "day:date n_posts:bigint flag_rate:double mean_score:double",
+    "stream_reply_delay": "post_id:bigint account_id:bigint reply_to:bigint delay_seconds:double",
+    "account_sessions": "account_id:bigint session_start:timestamp session_end:timestamp n_posts:bigint n_flagged:bigint",
+    "stream_account_strikes": "account_id:bigint post_id:bigint suspended_at:timestamp",
+    "calibrated_scores": "post_id:bigint score:double probability:double",
+    "metric_intervals": "model:string f1:double lower:double upper:double wins:double",
+    "suspect_labels": "row_no:bigint label:int margin:double tweet:string",
+    "annotation_queue": "rank:int post_id:bigint text:string margin:double",
+    "coordinated_accounts": "account_id:bigint group_id:bigint n_shared:bigint",
+    "account_influence": "account_id:bigint influence:double n_flagged:bigint",
+    "flag_rate_cube": "day:date lang:string n_posts:bigint n_flagged:bigint flag_rate:double totalled:string",
+    "corpus_topics": "topic:int rank:int term:string weight:double",
     "classify_conversation_turns": "conv_id:bigint turn:bigint role:string text:string score:double prediction:int",
 }
 

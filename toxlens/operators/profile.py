@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.clustering import LDA
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -303,3 +304,16 @@ def class_top_terms(words: DataFrame, label: str = "label", col: str = "words",
     top = allc.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
     mx = Window.partitionBy(label)
     return top.select(label, "term", "n", (F.col("n") / F.max("n").over(mx)).alias("weight"))
+
+
+def topics(counted: DataFrame, terms: list[str], k: int = 10, words: int = 15, counts: str = "raw_features", seed: int = 42, max_iter: int = 30) -> DataFrame:
+    """``topic, rank, term, weight``: the heaviest words of ``k`` topics (latent Dirichlet allocation).
+
+    Every iteration looks at a twentieth of the documents and sends each task's
+    sums, of the size of the vocabulary times ``k``, to Spark's driver.
+    """
+    model = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol=counts, optimizer="online").fit(counted)
+    found = model.describeTopics(words).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "word"))
+    named = counted.sparkSession.createDataFrame(list(enumerate(terms)), "idx int, term string")
+    rows = found.select("topic", (F.col("place") + 1).alias("rank"), F.col("word.termIndices").alias("idx"), F.col("word.termWeights").alias("weight"))
+    return rows.join(F.broadcast(named), "idx").select("topic", "rank", "term", "weight")

@@ -33,7 +33,7 @@ def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_groups(flagged.select(F.unhex(F.md5("clean_text")).alias("text_key"), "account_id"))
 
 
-def influence(replies: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def influence(replies: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``account_id, influence`` from ``replies`` (``by, to, n``), by PageRank: accounts pass on their influence to those they reply to.
 
     Accounts that reply to nobody give theirs to all alike, and so does the

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from toxlens.functions import text as T
 from toxlens.operators import profile as P
 from toxlens.operators.components import stored
+from toxlens.plans.flow import get_flow
 from toxlens.sources import tables
 
 APPROX_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -166,3 +167,9 @@ def profile_corpus(spark: SparkSession, data_dir: str, top_k: int = 20) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def corpus_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What the training documents are about: the words of ``k`` topics, stop words left out."""
+    flow = get_flow(spark, data_dir)
+    return P.topics(flow.train().where(F.size(F.unwrap_udt("raw_features").getField("indices")) > 0), flow.terms(), k)

@@ -139,7 +139,8 @@ def suspensions(verdicts: DataFrame) -> DataFrame:
             state.setTimeoutTimestamp(max(mark, wake // 1000) + 1)
         elif state.exists:
             state.remove()
-        yield as_table(found)
+        if found:
+            yield as_table(found)
 
     kept = "times array<bigint>, posts array<bigint>, live array<bigint>"
     return strikes_of(verdicts).groupBy("account_id").applyInPandasWithState(judge, SUSPENSIONS, kept, "append", GroupStateTimeout.EventTimeTimeout)
