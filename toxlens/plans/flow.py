@@ -229,8 +229,11 @@ class CorpusFlow:
         return newest_version(self.spark, f"{self.models}/{classifier}") or self.publish(classifier)
 
     def chain(self, classifier: str) -> PipelineModel:
-        """The published model from raw ``text`` to prediction."""
-        return PipelineModel.load(f"{self.published(classifier)}/model")
+        """The published model from raw ``text`` to prediction; each version is loaded once."""
+        path = self.published(classifier)
+        if path not in self._memo:
+            self._memo[path] = PipelineModel.load(f"{path}/model")
+        return self._memo[path]
 
 
 _FLOWS: dict[tuple, CorpusFlow] = {}
