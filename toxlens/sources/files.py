@@ -78,10 +78,3 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def table_report(df: DataFrame, by: str | None = None) -> DataFrame:
-    """Row count (and rows per ``by`` value) of a stored table, as a DataFrame."""
-    if by is None:
-        return df.agg(F.count(F.lit(1)).alias("n"))
-    return df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))

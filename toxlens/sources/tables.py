@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxlens.sources.files import parquet_scan
+
 CORPUS_COLUMNS = ["row_no", "count", "hate_speech", "offensive_language", "neither", "class", "tweet"]
 POST_COLUMNS = ["post_id", "account_id", "posted_at", "received_at", "lang", "reply_to", "text"]
 
@@ -30,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of ``data_dir`` as stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return parquet_scan(spark, table_path(data_dir, name))
 
 
 def read_corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
