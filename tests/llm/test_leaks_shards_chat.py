@@ -92,3 +92,15 @@ def test_maximal_conversations_by_comparing_all(spark):
     want = {c for c, own in talks.items() if not any(begins(own, other) and (len(other) > len(own) or d < c) for d, other in talks.items() if d != c)}
     assert {r.conv_id for r in got} == want
     assert all(r.text == "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in talks[r.conv_id]) for r in got)
+
+
+def test_turns_without_a_number_are_spread_and_come_last(spark):
+    # Made-up chat turns.
+    loose = [(1, None, "user", f"aside {i}") for i in range(300)] + [(1, None, None, None), (1, None, "user", "aside 0")]
+    rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi"), *loose]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    turns = chat.numbered_turns(table).collect()
+    assert sorted(r.place for r in turns) == list(range(1, 304))
+    assert {r.text: r.place for r in turns if r.turn is not None} == {"hello": 1, "hi": 2}
+    again = chat.numbered_turns(table.repartition(7, "text")).collect()
+    assert {(r.role, r.text, r.place, r.a) for r in turns} == {(r.role, r.text, r.place, r.a) for r in again}

@@ -15,6 +15,8 @@ from toxlens.operators.components import stored
 
 #: Turn numbers that are ordered together. Longer conversations spread over several tasks.
 SPAN = 512
+#: Spans that share the turns without a number of one conversation.
+UNNUMBERED_SPANS = 4096
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:
@@ -22,9 +24,11 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
 
     A hash is the exclusive or of the hashes of (place, role, text), so spans of
     a conversation are hashed side by side and then put together. Repeated rows
-    count once; turns without a number come last.
+    count once. Turns without a number come last, in an order that depends only
+    on their roles and texts; they are spread over spans by hash.
     """
-    rows = turns.distinct().withColumn("span", F.coalesce(F.floor(F.col("turn") / SPAN), F.lit((1 << 62) // SPAN)))
+    unnumbered = F.lit((1 << 62) // SPAN) + F.pmod(F.xxhash64("role", "text"), F.lit(UNNUMBERED_SPANS))
+    rows = turns.distinct().withColumn("span", F.coalesce(F.floor(F.col("turn") / SPAN), unnumbered))
     before = Window.partitionBy("conv_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("conv_id", "span").orderBy("turn", "role", "text")
     starts = rows.groupBy("conv_id", "span").agg(F.count(F.lit(1)).alias("n")).select("conv_id", "span", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
