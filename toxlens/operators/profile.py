@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from toxlens.functions import text as T
+from toxlens.operators.components import stored
 from toxlens.operators.ordered import running_totals
 
 
@@ -73,11 +74,12 @@ def exact_quantiles(values: DataFrame, col: str, probs: list[float]) -> dict[flo
     """Linearly interpolated quantiles (positions ``floor`` and ``ceil`` of
     ``p (n - 1)`` in sorted order), exact, without sorting the rows.
 
-    Values are counted per distinct value, running counts come from ranged
-    windows (:func:`running_totals`), and only the handful of values at the
-    wanted positions reach the driver.
+    Values are counted per distinct value and the counts stored, so the rows are
+    read once. Running counts come from ranged windows (:func:`running_totals`),
+    and only the handful of values at the wanted positions reach the driver.
     """
-    v = values.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    counts = values.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    v = stored(counts, "value-counts")
     n = v.agg(F.sum("c")).first()[0] or 0
     if n == 0:
         return {p: None for p in probs}
@@ -104,12 +106,15 @@ def exact_quantiles(values: DataFrame, col: str, probs: list[float]) -> dict[flo
 def numeric_summary(values: DataFrame, measures: list[str]) -> DataFrame:
     """``measure, n, mean, std, min, q25, q50, q75, max`` per numeric column."""
     spark = values.sparkSession
-    rows = []
-    for m in measures:
-        s = values.agg(
+    stats = values.agg(*(
+        F.struct(
             F.count(m).alias("n"), F.avg(m).alias("mean"), F.stddev_samp(m).alias("std"),
             F.min(m).cast("double").alias("min"), F.max(m).cast("double").alias("max"),
-        ).first()
+        )
+        for m in measures
+    )).first()
+    rows = []
+    for m, s in zip(measures, stats):
         q = exact_quantiles(values, m, [0.25, 0.5, 0.75])
         rows.append((m, s["n"], s["mean"], s["std"], s["min"], q[0.25], q[0.5], q[0.75], s["max"]))
     return spark.createDataFrame(
