@@ -92,6 +92,23 @@ def test_large_buckets_shrink_until_every_link_is_found(spark, monkeypatch):
     assert len(set(want.values())) > 1 and {k: got.get(k, k) for k in want} == want
 
 
+def test_an_original_with_many_edited_copies_is_found_in_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 10)
+    rows = [(99, " ".join(prose(9, 60).split()))]  # the original comes last; each copy has one or three new words
+    for i in range(60):
+        words = prose(9, 60).split()
+        for k in range(1 + 2 * (i % 2)):
+            words[(i * 7 + 20 * k) % 60] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    steps, step = [], near.mixed_buckets
+    monkeypatch.setattr(near, "mixed_buckets", lambda members: steps.append(1) or step(members))
+    texts = near.stored(documents(spark, rows).selectExpr("doc_id AS node", "text"), "texts")
+    links = near.links_in_mixed_buckets(texts.selectExpr("5L AS bucket", "node", "node AS label", "56L AS size"), texts, 5, 80)
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    want = expected(rows, 5, 80)
+    assert {k: got.get(k, k) for k in want} == want and len(steps) <= 6
+
+
 def test_unlike_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 10)
     rows = []

@@ -32,7 +32,9 @@ from toxlens.operators.components import connected_components, stored
 from toxlens.llm.rows import append_columns, in_parts
 
 #: Most documents, and most shingles of all of them together, that are compared with each other in one task.
-BLOCK, BLOCK_SHINGLES = 256, 4_000_000
+BLOCK, BLOCK_SHINGLES = 1024, 4_000_000
+#: Most work of such a comparison: the square of the number of documents times their shingles.
+BLOCK_WORK = 2.5e11
 #: Pairs with one document that a task compares before another task gets a copy of it.
 PAIRS = 1000
 
@@ -227,7 +229,7 @@ def compared_with_heads(pairs: DataFrame, texts: DataFrame, words: int, percent:
 
 
 def mixed_buckets(members: DataFrame) -> DataFrame:
-    """``members`` (``bucket, node, label, size``) of buckets with several labels, and whether each is ``small``.
+    """``members`` (``bucket, node, label, size, distance``) of buckets with several labels, and whether each is ``small``.
 
     Of buckets with the same members, one is kept.
     """
@@ -238,7 +240,7 @@ def mixed_buckets(members: DataFrame) -> DataFrame:
             F.min("label").alias("low"),
             F.max("label").alias("high"),
             size[0].alias("n"),
-            ((size[0] <= BLOCK) & (size[1] <= BLOCK_SHINGLES)).alias("small"),
+            ((size[0] <= BLOCK) & (size[1] <= BLOCK_SHINGLES) & (size[0].cast("double") * size[0] * size[1] <= BLOCK_WORK)).alias("small"),
             F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
             F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("check"),
         )
@@ -274,15 +276,23 @@ def buckets_by_difference(compared: DataFrame, labels: DataFrame) -> DataFrame:
     common = counts.groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).getField("key").alias("common"))
     last = F.coalesce("common", F.array().cast("array<long>"))
     ordered = F.concat(F.array_except("keys", last), F.array_intersect(last, "keys"))
-    keyed = compared.join(common, "b", "left").select("a", "b", "alike", "unlike_partner", F.posexplode(F.slice(ordered, F.lit(1), F.col("any_partner"))).alias("at", "key"))
-    keyed = keyed.select(F.xxhash64("b", "key").alias("bucket"), F.col("a").alias("node"), "alike", (F.col("at") < F.col("unlike_partner")).alias("partner"))
+    distance = F.size("keys").alias("distance")
+    keyed = compared.join(common, "b", "left").select("a", "b", "alike", "unlike_partner", distance, F.posexplode(F.slice(ordered, F.lit(1), F.col("any_partner"))).alias("at", "key"))
+    keyed = keyed.select(F.xxhash64("b", "key").alias("bucket"), F.col("a").alias("node"), "distance", "alike", (F.col("at") < F.col("unlike_partner")).alias("partner"))
     open_ones = (
         keyed.groupBy("bucket")
         .agg(F.count_if(~F.col("alike")).alias("unlike"), F.count_if("alike").alias("like"), F.count_if(F.col("partner") & ~F.col("alike")).alias("partners"))
         .where("partners > 1 or (unlike > 0 and like > 0)")
         .select("bucket")
     )
-    return keyed.join(open_ones, "bucket").select("bucket", "node").distinct().join(labels, "node")
+    return keyed.join(open_ones, "bucket").groupBy("bucket", "node").agg(F.min("distance").alias("distance")).join(labels, "node")
+
+
+def merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``node, label, size``) after ``links`` joined some of the components."""
+    known = labels.where("node <> label").select(F.col("node").alias("a"), F.col("label").alias("b"))
+    found = connected_components(links.union(known))
+    return stored(labels.join(found, "node", "left").select("node", F.coalesce("component", "label").alias("label"), "size"), "labels")
 
 
 def links_in_mixed_buckets(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -291,20 +301,26 @@ def links_in_mixed_buckets(members: DataFrame, texts: DataFrame, words: int, per
     ``members`` has one row per ``bucket`` and ``node``, with the ``label`` of the
     document's component and its number of shingles, ``size``. A bucket's head is
     done with once all others were compared with it, so buckets shrink until
-    they are small or empty.
+    they are small or empty. Links found on the way join components at once, which
+    closes the buckets that now hold a single one. The next head is the document
+    nearest to the last: an original is nearer to each of its copies than these
+    are to each other, so it soon links them.
     """
     labels = members.select("node", "label", "size").distinct()
+    members = members.withColumn("distance", F.lit(0))
     found = []
     while True:
         members = mixed_buckets(members)
-        found.append(links_in_small_buckets(members.where("small"), texts, words, percent))
+        links = links_in_small_buckets(members.where("small"), texts, words, percent)
         large = members.where("not small")
         if large.isEmpty():
+            found.append(links)
             break
-        heads = large.groupBy("bucket").agg(F.min("node").alias("b"))
+        heads = large.groupBy("bucket").agg(F.min(F.struct("distance", "node")).getField("node").alias("b"))
         pairs = large.join(heads, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
         compared = stored(compared_with_heads(pairs, texts, words, percent), "compared")
-        found.append(compared.where("alike").select("a", "b"))
+        found.append(stored(links.union(compared.where("alike").select("a", "b")), "links"))
+        labels = merged_labels(labels, found[-1])
         members = buckets_by_difference(compared, labels)
     links = found[0]
     for more in found[1:]:
