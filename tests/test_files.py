@@ -41,3 +41,22 @@ def test_parquet_sink_reads_back(spark, scratch_dir):
     df = spark.createDataFrame([(1, ["a", "b"])], "id long, t array<string>")
     back = parquet_sink(df, f"{scratch_dir}/p")
     assert back.collect() == df.collect()
+
+
+def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, scratch_dir):
+    # Made-up texts: every kind of quote and line break, at every distance from the ends of the blocks.
+    texts = ['a\nb', 'say "x"\n\n"y', "", None, "plain", "\r\nend\r", '"\n"', "long\n" * 60, " , "]
+    rows = [(k, texts[k * k % 7 + k % 3]) for k in range(2000)]
+    csv_sink(spark.createDataFrame(rows, "k long, text string"), scratch_dir, single_file=True)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    for block in (997, 20_000):
+        spark.conf.set(size, str(block))
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        try:
+            read = csv_scan(spark, scratch_dir, schema="k long, text string")
+            assert read.rdd.getNumPartitions() > 1
+            assert sorted(map(tuple, read.collect())) == rows
+        finally:
+            spark.conf.set(size, before)
+            spark.conf.unset("spark.sql.files.openCostInBytes")
