@@ -74,3 +74,17 @@ def test_planted_topics_are_found_again(spark):
     runs = [sorted((r.topic, r["rank"], r.term) for r in P.topics(counted, terms, k=3, words=8, max_iter=60).collect()) for _ in range(2)]
     found = {frozenset(t for topic, _, t in runs[0] if topic == k) for k in range(3)}
     assert found == {frozenset(theme) for theme in themes} and runs[0] == runs[1]
+
+
+def test_influence_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return kept(df, name)
+
+    kept = accounts.stored
+    monkeypatch.setattr(accounts, "stored", stored)
+    accounts.influence(spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 2)], "by long, to long, n long"))
+    rounds = [plan for name, plan in plans if name == "influence"]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)

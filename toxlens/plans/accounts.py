@@ -40,7 +40,8 @@ def influence(replies: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
     undamped part, so every account has the same share from these two: whatever
     is missing from a total of one. Only what replies pass on is kept in a table,
     which each round replaces, until no account's influence changes by more than
-    ``tolerance`` of it.
+    ``tolerance`` of it. The rounds join by sorting: a broadcast would take the
+    table through Spark's driver in every one of them.
     """
     sent = replies.groupBy("by").agg(F.sum("n").alias("all"))
     edges = stored(replies.join(sent, "by").select("by", "to", (damping * F.col("n") / F.col("all")).alias("share")), "replies")
@@ -50,7 +51,7 @@ def influence(replies: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
         return accounts.select("account_id", F.lit(0.0).alias("influence"))
     passed, same = accounts.select("account_id", F.lit(0.0).alias("now")).limit(0), 1.0 / n
     while True:
-        moved = edges.join(passed, edges["by"] == passed["account_id"], "left").select(
+        moved = edges.join(passed.hint("merge"), edges["by"] == passed["account_id"], "left").select(
             F.col("to").alias("account_id"), (F.col("share") * (F.coalesce("now", F.lit(0.0)) + F.lit(same))).alias("now"), F.lit(0.0).alias("before")
         )
         old = passed.select("account_id", F.lit(0.0).alias("now"), F.col("now").alias("before"))
@@ -60,7 +61,7 @@ def influence(replies: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
         done = change <= tolerance and abs(rest - same) <= tolerance * rest
         passed, same = passed.select("account_id", "now"), rest
         if done:
-            return accounts.join(passed, "account_id", "left").select("account_id", (F.coalesce("now", F.lit(0.0)) + F.lit(same)).alias("influence"))
+            return accounts.join(passed.hint("merge"), "account_id", "left").select("account_id", (F.coalesce("now", F.lit(0.0)) + F.lit(same)).alias("influence"))
 
 
 def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
