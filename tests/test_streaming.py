@@ -140,3 +140,18 @@ def test_bounded_dedupe_state(spark, scratch_dir):
     S.append_to_table(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck")
     out = spark.read.parquet(f"{scratch_dir}/out")
     assert out.count() == 32 == out.select("post_id").distinct().count()
+
+
+def test_merging_a_batch_again_writes_nothing(spark, scratch_dir):
+    table = f"{scratch_dir}/verdicts"
+    at = dt.datetime(2024, 5, 1, 12)
+    rows = [(k, k % 3, at + dt.timedelta(days=k % 2), at + dt.timedelta(days=2), 0.25, 0) for k in range(10)]
+    schema = "post_id long, account_id long, posted_at timestamp, received_at timestamp, score double, prediction int"
+    files = lambda: sorted(str(f) for f in Path(table).rglob("*.parquet"))
+    merge_verdicts(spark, table, spark.createDataFrame(rows, schema))
+    before = files()
+    assert merge_verdicts(spark, table, spark.createDataFrame(rows, schema)).count() == 10
+    assert files() == before
+    changed = [(*rows[0][:4], 0.75, 1)]
+    assert {r.post_id: r.prediction for r in merge_verdicts(spark, table, spark.createDataFrame(changed, schema)).collect()} == {k: int(k == 0) for k in range(10)}
+    assert len(set(before) & set(files())) > 0
