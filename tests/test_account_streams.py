@@ -14,6 +14,7 @@ import pytest
 from tests.compare import assert_same_rows
 from toxlens.streaming import accounts as A
 from toxlens.streaming import jobs
+from toxlens.streaming.posts import run_available
 
 DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
@@ -117,3 +118,15 @@ def test_a_restart_goes_on_where_the_stream_stopped(spark, arrivals, scratch_dir
             got = {name: getattr(jobs, name)(spark, str(folder), out_dir=f"{scratch_dir}/{name}").collect() for name in ("account_sessions", "stream_account_strikes", "stream_reply_delay")}
     for name, rows in got.items():
         assert_same_rows(rows, getattr(jobs, name)(spark, arrivals).collect())
+
+
+def test_accounts_share_their_state(spark, scratch_dir):
+    strikes = spark.range(400).selectExpr(
+        "id AS post_id", "id AS account_id", "timestamp_seconds(1790000000 + id) AS posted_at", "timestamp_seconds(1790000000 + id) AS received_at", "1 AS prediction"
+    )
+    strikes.write.parquet(f"{scratch_dir}/verdicts")
+    found = A.suspensions(jobs._verdict_stream(strikes, f"{scratch_dir}/verdicts"))
+    query = run_available(found.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/checkpoint"))
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    # One state for every single account would be 400.
+    assert 0 < max(states) < 400
