@@ -91,6 +91,11 @@ def test_queue_holds_the_least_sure_new_texts(spark, sf0001):
     assert [(abs(r.margin), r.post_id) for r in rows] == sorted((abs(r.margin), r.post_id) for r in rows)
 
 
+def test_the_queue_cleans_each_post_once(spark, sf0001):
+    plan = review.annotation_queue(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[^a-z]+") == 1
+
+
 def documents(spark, count: int, wrong: bool):
     """Made-up documents; with ``wrong``, their labels are swapped."""
     pick = random.Random(6)

@@ -108,8 +108,10 @@ def annotation_queue(spark: SparkSession, data_dir: str, size: int = 1000) -> Da
     digest = F.unhex(F.md5("clean_text")).alias("digest")
     posts = tables.read_posts(spark, data_dir, "text")
     known = F.size(F.unwrap_udt("raw_features").getField("indices")) > 0
-    scored = M.class_scores(flow.chain("naive_bayes").transform(posts).where(known), ["post_id", "clean_text"])
-    distinct = scored.select("post_id", digest, margin()).groupBy("digest").agg(F.min("post_id").alias("post_id"), F.min("margin").alias("margin"))
+    scored = M.class_scores(flow.chain("naive_bayes").transform(posts), ["post_id", "clean_text", known.alias("known")])
+    # Equal texts know the same words. Spark would move a filter on single posts below their scoring and clean and count every text again for it.
+    first = F.min("post_id").alias("post_id"), F.min("margin").alias("margin"), F.bool_or("known").alias("known")
+    distinct = scored.select("post_id", digest, margin(), "known").groupBy("digest").agg(*first).where("known").drop("known")
     new = distinct.join(flow.documents().select(digest).distinct(), "digest", "left_anti")
     order = [F.abs("margin"), F.col("post_id")]
     chosen = new.orderBy(*order).limit(size).select("post_id", "margin", F.row_number().over(Window.orderBy(*order)).alias("rank"))
